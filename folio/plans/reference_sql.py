@@ -309,6 +309,22 @@ SIMILAR_TO_BOOK_EXACT_SQL = _BOOK_VECTORS + """
 SELECT (row_number() OVER (ORDER BY round(cosine, 6) DESC NULLS LAST, file_a, file_b))::INT AS rank,
        file_a, file_b, cosine FROM cos WHERE split_part(file_a, '/', -1) = '10.txt' ORDER BY rank LIMIT 5"""
 
+ANSWER_SIMILARITY_REQUESTS_SQL = _BOOK_VECTORS + """,
+req AS (
+  SELECT DISTINCT ON (request_id) request_id, target, coalesce(k, 5) AS k,
+         coalesce(match_mode, 'contains') AS mode
+  FROM similarity_requests),
+src AS (
+  SELECT r.request_id, r.k, b.file_name FROM req r JOIN books b
+  ON (r.mode = 'contains' AND contains(b.file_name, r.target))
+  OR (r.mode = 'exact' AND split_part(b.file_name, '/', -1) = r.target)),
+ranked AS (
+  SELECT s.request_id, s.k, c.file_a, c.file_b, c.cosine,
+         row_number() OVER (PARTITION BY s.request_id
+                            ORDER BY round(c.cosine, 6) DESC NULLS LAST, c.file_a, c.file_b) AS rank
+  FROM src s JOIN cos c ON c.file_a = s.file_name)
+SELECT request_id, rank::INT AS rank, file_a, file_b, cosine FROM ranked WHERE rank <= k"""
+
 
 def all_reference_sql() -> dict[str, str]:
     """Every reference query, keyed by the job it describes."""

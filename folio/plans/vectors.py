@@ -114,3 +114,9 @@ def feed_similar_to_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     ranked = similarity.rank_neighbours(cand, 5)
     return ranked.select(F.col("file_a").alias("feed_file"), "rank",
                          F.col("file_b").alias("archive_file"), "cosine")
+
+
+def answer_similarity_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer every find-similar request of ``similarity_requests`` in one pass."""
+    requests = read_table(spark, data_dir, "similarity_requests")
+    return similarity.answer_requests(_parts(spark, data_dir), requests)
