@@ -141,3 +141,28 @@ def author_word_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """``author, word, count`` over the books with a known author and year."""
     return frequency.grouped_word_frequency(book_word_frequency(spark, data_dir),
                                             _book_years(spark, data_dir), "author")
+
+
+def incremental_word_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word counts kept current by deltas while listings and removals arrive in three increments.
+
+    The tables are kept in a fresh folder under the session's shared folder.
+    """
+    from folio.plans import jobs
+    from folio.session import fresh_dir
+
+    return jobs.incremental_word_counts(
+        spark, fresh_dir(spark, "corpus-tables"), read_table(spark, data_dir, "book_files"),
+        read_table(spark, data_dir, "file_removals"), jobs.time_increments(["2024-05-01", "2024-09-01"]))
+
+
+def corpus_analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run every corpus analysis on the current snapshot, writing each result table.
+
+    Results go to a fresh folder under the session's shared folder; the returned table
+    lists the stages with their output folder, status and row count.
+    """
+    from folio.plans import analysis
+    from folio.session import fresh_dir
+
+    return analysis.run(spark, data_dir, fresh_dir(spark, "analysis"))

@@ -155,6 +155,14 @@ SELECT file_name, text, 'feed' AS source FROM feed
 UNION ALL
 SELECT file_name, text, 'archive' AS source FROM books WHERE file_name NOT IN (SELECT file_name FROM feed)"""
 
+INCREMENTAL_WORD_FREQUENCY_SQL = _with(_BOOKS, r"""
+merged AS (
+  SELECT file_name, text FROM books b
+  WHERE NOT EXISTS (SELECT 1 FROM file_removals r
+                    WHERE r.file_name = b.file_name AND r.removed_at >= b.modified_at))""",
+                                        _tokens("merged")) + f"""
+SELECT word, count(*)::BIGINT AS count FROM ({_WORDS}) WHERE length(word) >= 3 GROUP BY word"""
+
 # ---- text ------------------------------------------------------------------------------
 
 CLEAN_CORPUS_SQL = _BOOK_TOKENS + "SELECT file_name, clean_text FROM clean"
