@@ -297,6 +297,11 @@ SELECT file_name, line_no, sent_at, CASE WHEN rn > 1 THEN 'repeated' ELSE 'corru
   SELECT *, row_number() OVER (PARTITION BY file_name, line_no ORDER BY sent_at) AS rn FROM book_lines)
 WHERE rn > 1 OR line IS NULL"""
 
+STREAM_INGEST_BOOK_FILES_SQL = CURRENT_BOOKS_SQL
+STREAM_FEED_BOOKS_SQL = FEED_BOOKS_SQL
+STREAM_FEED_WORD_FREQUENCY_SQL = _FEED_TOKENS + f"""
+SELECT word, count(*)::BIGINT AS count FROM ({_WORDS}) WHERE length(word) >= 3 GROUP BY word"""
+
 # ---- TF-IDF and similarity -------------------------------------------------------------
 
 TERM_BUCKETS_SQL = _BOOK_VECTORS + "SELECT term, bucket FROM buckets"
