@@ -120,3 +120,8 @@ def answer_similarity_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every find-similar request of ``similarity_requests`` in one pass."""
     requests = read_table(spark, data_dir, "similarity_requests")
     return similarity.answer_requests(_parts(spark, data_dir), requests)
+
+
+def approx_similar_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nearly all ordered pairs with cosine of at least 0.8, found by locality-sensitive hashing."""
+    return similarity.lsh_pairs_above(_parts(spark, data_dir), 0.8)
