@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from folio.functions.text import UNKNOWN_AUTHOR, clean_text, extract_author, extract_year, tokenize
 from folio.operators import frequency, metadata, tokens
 from folio.plans import common
 from folio.sources import archive
@@ -127,20 +128,30 @@ def book_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return frequency.book_token_counts(docs)
 
 
-def _book_years(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metadata.author_years(metadata.book_metadata(common.books(spark, data_dir)))
+def _words_by(spark: SparkSession, data_dir: str, key: str) -> DataFrame:
+    """Word counts by a metadata attribute (``year`` or ``author``), from one pass over the books.
+
+    Metadata and tokens come from the same row, so the books are read once and no join is
+    needed; a prolific author is absorbed by the partial aggregation before the shuffle.
+    """
+    books = common.books(spark, data_dir)
+    rows = books.select(
+        "file_name", extract_author("text").alias("author"), extract_year("text").alias("year"),
+        tokenize(clean_text("text")).alias("words"))
+    known = rows.where((F.col("author") != F.lit(UNKNOWN_AUTHOR)) & (F.col("year") > 0)).select(key, "words")
+    words = known.select(key, F.explode_outer("words").alias("word"))
+    words = words.where(F.length("word") >= frequency.MIN_WORD_LENGTH)
+    return words.groupBy(key, "word").agg(F.count(F.lit(1)).alias("count"))
 
 
 def year_word_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """``year, word, count`` over the books with a known author and year."""
-    return frequency.grouped_word_frequency(book_word_frequency(spark, data_dir),
-                                            _book_years(spark, data_dir), "year")
+    return _words_by(spark, data_dir, "year")
 
 
 def author_word_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """``author, word, count`` over the books with a known author and year."""
-    return frequency.grouped_word_frequency(book_word_frequency(spark, data_dir),
-                                            _book_years(spark, data_dir), "author")
+    return _words_by(spark, data_dir, "author")
 
 
 def incremental_word_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
