@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 # The six whitespace characters: space, tab, LF, VT (U+000B), FF and CR.
 WHITESPACE_CLASS = r"[ \t\n\x0B\f\r]"
-_NOT_KEPT = r"[^A-Za-z \t\n\x0B\f\r]"
+_NOT_KEPT = r"[^A-Za-z \t\n\x0B\f\r]+"
 _TRAILING_WHITESPACE = WHITESPACE_CLASS + r"+\z"
 
 # Header label and year patterns. The label is matched without regard to ASCII case and
