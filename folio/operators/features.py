@@ -41,6 +41,17 @@ def fit_idf(tf: DataFrame, input_col: str = "tf", output_col: str = "tfidf") ->
     return IDF(inputCol=input_col, outputCol=output_col).fit(tf)
 
 
+def save_idf(model: IDFModel, path: str) -> str:
+    """Save fitted IDF weights (MLlib's model format) so later jobs can apply them."""
+    model.write().overwrite().save(path)
+    return path
+
+
+def load_idf(path: str) -> IDFModel:
+    """Load IDF weights saved by ``save_idf``."""
+    return IDFModel.load(path)
+
+
 def idf_table(spark: SparkSession, model: IDFModel) -> DataFrame:
     """``bucket, doc_freq, idf`` for every bucket of a fitted model.
 

@@ -46,7 +46,11 @@ def document_norms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _feed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    model = common.archive_vectors(spark, data_dir).model
+    """Feed vectors weighted by the archive's model, saved once and loaded back."""
+    from folio.session import fresh_dir
+
+    saved = features.save_idf(common.archive_vectors(spark, data_dir).model, fresh_dir(spark, "idf-model"))
+    model = features.load_idf(saved)
     filt = common.filtered_of(spark, data_dir, common.feed_books(spark, data_dir))
     tf = features.hashed_tf(filt.select("file_name", "filtered"))
     return model.transform(tf).select("file_name", "tf", "tfidf")
