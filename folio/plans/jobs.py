@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from folio.operators import frequency
 from folio.plans import common, store
+from folio.session import ensure_checkpoint_dir
 from folio.sources import archive
 
 LISTING_SCHEMA = "file_name string, text string, modified_at timestamp, file_size bigint"
@@ -67,6 +68,7 @@ _COMPARE = {
 
 
 def _write_if_changed(spark: SparkSession, df: DataFrame, path: str) -> bool:
+    ensure_checkpoint_dir(spark)
     df = df.checkpoint(eager=True)
     if _changed(spark, df, path, _COMPARE[path.rsplit("/", 1)[-1]]):
         store.write_next(df, path)

@@ -24,3 +24,16 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder under the shared folder, for one run of a job."""
     return f"{shared_dir(spark)}/folio/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make ``DataFrame.checkpoint`` write to the session's ``spark.checkpoint.dir``.
+
+    The setting is read from the session; when it was set after the context started, it is
+    handed to the context here.
+    """
+    folder = shared_dir(spark)
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(folder)
+    return folder
