@@ -13,8 +13,6 @@ tabular results never leave the JVM.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.ml.feature import HashingTF, IDF, IDFModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -102,8 +100,3 @@ def sparse_parts(vectors: DataFrame, key: str = "file_name", tfidf_col: str = "t
 def norms(vectors: DataFrame, key: str = "file_name", tfidf_col: str = "tfidf") -> DataFrame:
     """``file_name, norm``: the Euclidean length of every TF-IDF vector."""
     return sparse_parts(vectors, key, tfidf_col).select(key, "norm")
-
-
-def idf_formula(n_docs: int, doc_freq: int) -> float:
-    """The IDF weight ``ln((N + 1) / (df + 1))`` used by the model."""
-    return math.log((n_docs + 1.0) / (doc_freq + 1.0))

@@ -135,9 +135,3 @@ def book_token_counts(tokens: DataFrame, min_length: int = MIN_WORD_LENGTH,
         F.size(F.array_distinct(long_words)).cast("bigint").alias("distinct_words"),
         F.size(filtered_col).cast("bigint").alias("filtered"),
     )
-
-
-def grouped_word_frequency(book_freq: DataFrame, book_keys: DataFrame, key: str) -> DataFrame:
-    """Sum per-book word counts by a book attribute (``year`` or ``author``)."""
-    joined = book_freq.join(book_keys.select("file_name", key), "file_name")
-    return joined.groupBy(key, "word").agg(F.sum("count").cast("bigint").alias("count"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from folio.functions.text import base_name
 from folio.operators import features, similarity
-from folio.operators.ranking import rounded_desc, top_k, top_k_per_group
+from folio.operators.ranking import rounded_desc, top_k
 from folio.plans import common
 from folio.sources.tables import read_table
 

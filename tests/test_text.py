@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from folio.functions.text import base_name, clean_text, extract_author, extract_year, ngrams, tokenize
 
