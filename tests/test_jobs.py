@@ -122,3 +122,18 @@ def test_hourly_counts_run(spark):
     out = feed_stream.run_hourly_counts(spark, lines, root)
     assert out.where(F.length("word") < 3).count() == 0
     assert out.where(F.col("hour_end") != F.col("hour_start") + F.expr("INTERVAL 1 HOUR")).count() == 0
+
+
+def test_feed_batch_replay_changes_nothing(spark):
+    root = tempfile.mkdtemp(prefix="folio-replay-")
+    rows = read_table(spark, _odd(), "book_lines")
+    first, second = rows.randomSplit([0.5, 0.5], seed=3)
+    feed_stream.fold_feed_batch(spark, root, first, 0)
+    feed_stream.fold_feed_batch(spark, root, second, 1)
+    before = (spark_rows(feed_stream.books_table(spark, root)), spark_rows(feed_stream.word_counts_table(spark, root)))
+    # Replaying batch 1, as after a stop before its progress was recorded.
+    feed_stream.fold_feed_batch(spark, root, second, 1)
+    after = (spark_rows(feed_stream.books_table(spark, root)), spark_rows(feed_stream.word_counts_table(spark, root)))
+    assert_same_rows(after[0], before[0])
+    assert_same_rows(after[1], before[1])
+    assert_same_rows(before[0], spark_rows(feed.feed_books(rows)))
