@@ -1,23 +1,24 @@
-"""Jobs that keep tables on storage: the corpus table, its word counts and a full analysis run.
+"""The corpus kept on storage as append-only logs, and word counts kept current by deltas.
 
-State lives in versioned Parquet tables (``folio.plans.store``) under a table root:
+Under a root folder, every ingestion run ``n`` may append one part to each log:
 
-* ``versions``   the latest listing of every file seen, readable or not;
-* ``removals``   every removal notice seen, once;
-* ``corpus``     the current books: latest readable, non-empty versions not withdrawn;
-* ``quarantine`` files whose latest version is unreadable or empty;
-* ``book_words`` per-book word counts of the corpus books;
-* ``word_counts`` corpus word counts, kept current by deltas.
+* ``listings/run=n``    file versions newer than any stored version of the same file;
+* ``notices/run=n``     removal notices not seen before;
+* ``word_deltas/run=n`` the change in corpus word counts the run caused;
 
-Every run folds its input into the stored state and writes a new version of a table only
-when that table changed, so processing the same input again changes nothing, and the
-result does not depend on how inputs are split into runs or ordered.
+and then commits by writing ``runs/run=n``. Readers only see committed runs, so a run that
+failed half-way is invisible and the next run simply takes a new number. Nothing is ever
+rewritten or deleted: a run costs what it adds, plus a read of the stored keys.
+
+The tables are resolved when read: the corpus is the latest listing of every file whose
+text is readable and not empty and that no notice dated at or after it withdraws; the
+quarantine holds files whose latest listing is bad; word counts are the sums of the deltas.
+Processing the same input again adds nothing, and the resolved tables do not depend on how
+the input is split into runs or ordered.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,124 +27,130 @@ from folio.plans import common, store
 from folio.session import ensure_checkpoint_dir
 from folio.sources import archive
 
-LISTING_SCHEMA = "file_name string, text string, modified_at timestamp, file_size bigint"
-REMOVAL_SCHEMA = "file_name string, removed_at timestamp"
-BOOK_WORDS_SCHEMA = "file_name string, modified_at timestamp, word string, count bigint"
-WORD_COUNTS_SCHEMA = "word string, count bigint"
-
-
-@dataclass
-class CorpusTables:
-    """Locations of the tables kept under one root folder."""
-
-    root: str
+LISTING_SCHEMA = "file_name string, text string, modified_at timestamp, file_size bigint, run bigint"
+NOTICE_SCHEMA = "file_name string, removed_at timestamp, run bigint"
+DELTA_SCHEMA = "word string, count bigint, run bigint"
 
-    def __getattr__(self, name: str) -> str:
-        if name in {"versions", "removals", "corpus", "quarantine", "book_words", "word_counts"}:
-            return f"{self.root}/{name}"
-        raise AttributeError(name)
 
+def committed_runs(spark: SparkSession, root: str) -> list[int]:
+    """Numbers of the committed runs under ``root``."""
+    return [n for n, ok in _run_dirs(spark, f"{root}/runs") if ok]
 
-def _changed(spark: SparkSession, new: DataFrame, path: str, cols: list[str]) -> bool:
-    """Whether ``new`` differs from the current version at ``path`` on ``cols``.
 
-    Tables keyed by ``(file_name, modified_at)`` are compared on those keys only, so a
-    check never rereads book texts.
-    """
-    old = store.read_current(spark, path)
-    if old is None:
-        return True
-    a, b = new.select(*cols), old.select(*cols)
-    return a.exceptAll(b).limit(1).count() > 0 or b.exceptAll(a).limit(1).count() > 0
+def _run_dirs(spark: SparkSession, path: str) -> list[tuple[int, bool]]:
+    fs, p, jvm = store._fs(spark, path)
+    if not fs.exists(p):
+        return []
+    out = []
+    for st in fs.listStatus(p):
+        name = st.getPath().getName()
+        if st.isDirectory() and name.startswith("run=") and name[4:].isdigit():
+            ok = fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
+            out.append((int(name[4:]), bool(ok)))
+    return sorted(out)
 
 
-_COMPARE = {
-    "versions": ["file_name", "modified_at"],
-    "removals": ["file_name", "removed_at"],
-    "corpus": ["file_name", "modified_at"],
-    "quarantine": ["file_name", "modified_at", "reason"],
-    "book_words": ["file_name", "modified_at", "word", "count"],
-    "word_counts": ["word", "count"],
-}
+def _log(spark: SparkSession, path: str, schema: str, runs: list[int]) -> DataFrame:
+    if not runs or not store.exists(spark, path):
+        return spark.createDataFrame([], schema).drop("run")
+    return spark.read.schema(schema).parquet(path).where(F.col("run").isin(runs)).drop("run")
 
 
-def _write_if_changed(spark: SparkSession, df: DataFrame, path: str) -> bool:
-    ensure_checkpoint_dir(spark)
-    df = df.checkpoint(eager=True)
-    if _changed(spark, df, path, _COMPARE[path.rsplit("/", 1)[-1]]):
-        store.write_next(df, path)
-        return True
-    return False
-
-
-def ingest(spark: SparkSession, tables: CorpusTables, book_files: DataFrame,
-           removals: DataFrame | None = None) -> dict[str, bool]:
-    """Fold new listings and removal notices into the corpus tables; returns which tables changed."""
-    old_versions = store.read_current(spark, tables.versions, LISTING_SCHEMA)
-    versions = archive.latest_versions(old_versions.unionByName(book_files.select(*archive.BOOK_COLUMNS)))
-    old_removals = store.read_current(spark, tables.removals, REMOVAL_SCHEMA)
-    notices = old_removals
-    if removals is not None:
-        notices = old_removals.unionByName(removals.select("file_name", "removed_at"))
-    notices = notices.distinct()
-
-    changed = {"versions": _write_if_changed(spark, versions, tables.versions),
-               "removals": _write_if_changed(spark, notices, tables.removals)}
-    versions = store.read_current(spark, tables.versions)
-    notices = store.read_current(spark, tables.removals)
-    good = versions.where(F.col("text").isNotNull() & (F.col("text") != ""))
+def _resolve(listings: DataFrame, notices: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(corpus, quarantine)`` from listings and notices."""
+    latest = archive.latest_versions(listings)
+    good = latest.where(F.col("text").isNotNull() & (F.col("text") != ""))
     corpus = archive.merge_removals(good, notices).select(*archive.BOOK_COLUMNS)
     reason = F.when(F.col("text").isNull(), "unreadable").otherwise("empty")
-    quarantine = (versions.where(F.col("text").isNull() | (F.col("text") == ""))
+    quarantine = (latest.where(F.col("text").isNull() | (F.col("text") == ""))
                   .select("file_name", reason.alias("reason"), "modified_at", "file_size"))
-    changed["corpus"] = _write_if_changed(spark, corpus, tables.corpus)
-    changed["quarantine"] = _write_if_changed(spark, quarantine, tables.quarantine)
-    return changed
+    return corpus, quarantine
+
+
+def corpus(spark: SparkSession, root: str) -> DataFrame:
+    """The current books: ``file_name, text, modified_at, file_size``."""
+    runs = committed_runs(spark, root)
+    return _resolve(_log(spark, f"{root}/listings", LISTING_SCHEMA, runs),
+                    _log(spark, f"{root}/notices", NOTICE_SCHEMA, runs))[0]
 
 
-def update_word_counts(spark: SparkSession, tables: CorpusTables) -> bool:
-    """Bring ``word_counts`` up to date with ``corpus`` by deltas of the changed books only.
+def quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Files whose latest listing is unreadable or empty, with the reason."""
+    runs = committed_runs(spark, root)
+    return _resolve(_log(spark, f"{root}/listings", LISTING_SCHEMA, runs),
+                    _log(spark, f"{root}/notices", NOTICE_SCHEMA, runs))[1]
 
-    Books whose ``(file_name, modified_at)`` left the corpus have their stored words taken
-    out; books that entered are tokenized and their words put in. Unchanged books are not
-    read again.
+
+def word_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Corpus word counts: the sum of the committed deltas, without zero rows."""
+    deltas = _log(spark, f"{root}/word_deltas", DELTA_SCHEMA, committed_runs(spark, root))
+    return (deltas.groupBy("word").agg(F.sum("count").cast("bigint").alias("count"))
+            .where(F.col("count") != 0))
+
+
+def _word_rows(books: DataFrame, sign: int) -> DataFrame:
+    freq = frequency.word_frequency(common.words_of(books))
+    return freq.select("word", (F.col("count") * sign).cast("bigint").alias("count"))
+
+
+def ingest(spark: SparkSession, root: str, book_files: DataFrame,
+           removals: DataFrame | None = None) -> int | None:
+    """Append new listings and notices as one run; returns its number, or None if nothing was new.
+
+    Only books whose current version changed are tokenized: the run's word delta is the
+    words of the versions that entered the corpus minus those of the versions that left it.
     """
-    corpus = store.read_current(spark, tables.corpus, LISTING_SCHEMA)
-    book_words = store.read_current(spark, tables.book_words, BOOK_WORDS_SCHEMA)
-    counts = store.read_current(spark, tables.word_counts, WORD_COUNTS_SCHEMA)
-    stored_books = book_words.select("file_name", "modified_at").distinct()
+    ensure_checkpoint_dir(spark)
+    runs = committed_runs(spark, root)
+    stored = _log(spark, f"{root}/listings", LISTING_SCHEMA, runs)
+    stored_notices = _log(spark, f"{root}/notices", NOTICE_SCHEMA, runs)
+
+    newest = stored.groupBy("file_name").agg(F.max("modified_at").alias("stored_at"))
+    incoming = archive.latest_versions(book_files.select(*archive.BOOK_COLUMNS))
+    new = (incoming.join(newest, "file_name", "left")
+           .where(F.col("stored_at").isNull() | (F.col("modified_at") > F.col("stored_at")))
+           .select(*archive.BOOK_COLUMNS)).checkpoint(eager=True)
+    new_notices = spark.createDataFrame([], NOTICE_SCHEMA).drop("run")
+    if removals is not None:
+        new_notices = (removals.select("file_name", "removed_at").distinct()
+                       .join(stored_notices, ["file_name", "removed_at"], "left_anti"))
+    new_notices = new_notices.checkpoint(eager=True)
+    if new.limit(1).count() == 0 and new_notices.limit(1).count() == 0:
+        return None
+
+    touched = new.select("file_name").unionByName(new_notices.select("file_name")).distinct()
+    before = _resolve(stored.join(touched, "file_name", "left_semi"),
+                      stored_notices.join(touched, "file_name", "left_semi"))[0]
+    after = _resolve(stored.unionByName(new).join(touched, "file_name", "left_semi"),
+                     stored_notices.unionByName(new_notices).join(touched, "file_name", "left_semi"))[0]
     keys = ["file_name", "modified_at"]
-    gone = stored_books.join(corpus.select(*keys), keys, "left_anti")
-    new_books = corpus.join(stored_books, keys, "left_anti")
-    new_words = (frequency.book_word_frequency(common.words_of(new_books))
-                 .join(new_books.select(*keys), "file_name")
-                 .select("file_name", "modified_at", "word", "count"))
-    removed_words = book_words.join(gone, keys, "left_semi")
-    delta = (new_words.select("word", "count")
-             .unionByName(removed_words.select("word", (-F.col("count")).alias("count"))))
-    updated = (counts.unionByName(delta).groupBy("word")
-               .agg(F.sum("count").cast("bigint").alias("count")).where(F.col("count") != 0))
-    kept_words = book_words.join(gone, keys, "left_anti")
-    changed = _write_if_changed(spark, kept_words.unionByName(new_words), tables.book_words)
-    return _write_if_changed(spark, updated, tables.word_counts) or changed
+    entered = after.join(before.select(*keys), keys, "left_anti")
+    left = before.join(after.select(*keys), keys, "left_anti")
+    delta = (_word_rows(entered, 1).unionByName(_word_rows(left, -1))
+             .groupBy("word").agg(F.sum("count").cast("bigint").alias("count"))
+             .where(F.col("count") != 0))
+
+    # A failed run may have left committed parts behind; its number is never reused.
+    used = [n for log in ("runs", "listings", "notices", "word_deltas")
+            for n, _ in _run_dirs(spark, f"{root}/{log}")]
+    run = max(used) + 1 if used else 0
+    delta.write.mode("append").parquet(f"{root}/word_deltas/run={run}")
+    new_notices.write.mode("append").parquet(f"{root}/notices/run={run}")
+    new.write.mode("append").parquet(f"{root}/listings/run={run}")
+    spark.createDataFrame([(run,)], "run bigint").write.mode("append").parquet(f"{root}/runs/run={run}")
+    return run
 
 
 def incremental_word_counts(spark: SparkSession, root: str, book_files: DataFrame,
                             removals: DataFrame, increments: list[tuple[str, str]]) -> DataFrame:
-    """Process listings and notices in time increments ``[start, end)`` and return the word counts.
-
-    Each increment is one ``ingest`` followed by one ``update_word_counts``; the final
-    table equals the word counts of the fully merged corpus whatever the increments.
-    """
-    tables = CorpusTables(root)
+    """Ingest listings and notices in time increments ``[start, end)`` and return the word counts."""
     for start, end in increments:
         part = book_files.where((F.col("modified_at") >= F.lit(start).cast("timestamp"))
                                 & (F.col("modified_at") < F.lit(end).cast("timestamp")))
         notes = removals.where((F.col("removed_at") >= F.lit(start).cast("timestamp"))
                                & (F.col("removed_at") < F.lit(end).cast("timestamp")))
-        ingest(spark, tables, part, notes)
-        update_word_counts(spark, tables)
-    return store.read_current(spark, tables.word_counts, WORD_COUNTS_SCHEMA)
+        ingest(spark, root, part, notes)
+    return word_counts(spark, root)
 
 
 def time_increments(boundaries: list[str]) -> list[tuple[str, str]]:

@@ -1,27 +1,25 @@
 """Continuous ingestion of book-file listings into the corpus tables.
 
-Every micro-batch is folded into the versioned tables of ``folio.plans.jobs`` with the
-same rules as the batch ingestion: the latest ``modified_at`` wins whatever the arrival
-order, repeated rows change nothing and a bad latest version removes the book. Progress is
-checkpointed by Structured Streaming; a micro-batch that is replayed after a stop folds the
-same rows again, which leaves the tables as they are, so a restart neither loses nor
-duplicates anything.
+Every micro-batch is appended to the corpus logs of ``folio.plans.jobs`` with the same
+rules as the batch ingestion: the latest ``modified_at`` wins whatever the arrival order,
+repeated rows add nothing and a bad latest version removes the book. Progress is
+checkpointed by Structured Streaming; a micro-batch replayed after a stop finds its rows
+already stored and adds nothing, so a restart neither loses nor duplicates anything.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from folio.plans import jobs, store
+from folio.plans import jobs
 from folio.streaming.common import run_until_caught_up
 
 
 def start_ingest(listings: DataFrame, root: str, available_now: bool = True):
     """Start the streaming ingestion of ``listings`` (a streaming DataFrame) into ``root``."""
-    tables = jobs.CorpusTables(root)
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        jobs.ingest(batch.sparkSession, tables, batch)
+        jobs.ingest(batch.sparkSession, root, batch)
 
     writer = (listings.writeStream.foreachBatch(fold)
               .option("checkpointLocation", f"{root}/_checkpoint/ingest"))
@@ -32,4 +30,4 @@ def start_ingest(listings: DataFrame, root: str, available_now: bool = True):
 def ingest_stream(spark: SparkSession, listings: DataFrame, root: str) -> DataFrame:
     """Ingest everything available now and return the corpus table."""
     run_until_caught_up(start_ingest(listings, root))
-    return store.read_current(spark, jobs.CorpusTables(root).corpus, jobs.LISTING_SCHEMA)
+    return jobs.corpus(spark, root)

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from folio.operators import frequency
-from folio.plans import analysis, common, jobs, store
+from folio.plans import analysis, common, jobs
 from folio.sources import archive, feed
 from folio.sources.tables import read_table
 from folio.streaming import feed as feed_stream
@@ -28,15 +28,25 @@ def _expected_word_counts(spark):
 
 def test_ingest_is_idempotent(spark):
     root = tempfile.mkdtemp(prefix="folio-ingest-")
-    tables = jobs.CorpusTables(root)
     files = read_table(spark, _odd(), "book_files")
-    first = jobs.ingest(spark, tables, files)
-    assert first["corpus"]
-    again = jobs.ingest(spark, tables, files)
-    assert not any(again.values())
-    assert store.versions(spark, tables.corpus) == [0]
-    assert_same_rows(spark_rows(store.read_current(spark, tables.corpus)),
-                     spark_rows(common.books(spark, _odd())))
+    assert jobs.ingest(spark, root, files) == 0
+    assert jobs.ingest(spark, root, files) is None
+    assert jobs.committed_runs(spark, root) == [0]
+    assert_same_rows(spark_rows(jobs.corpus(spark, root)), spark_rows(common.books(spark, _odd())))
+    quarantined = spark_rows(archive.file_quarantine(files))
+    assert_same_rows(spark_rows(jobs.quarantine(spark, root)), quarantined)
+
+
+def test_ingest_ignores_uncommitted_run(spark):
+    root = tempfile.mkdtemp(prefix="folio-ingest-")
+    files = read_table(spark, _odd(), "book_files")
+    # A run that wrote its listings but failed before committing.
+    files.limit(5).select(*archive.BOOK_COLUMNS).write.parquet(f"{root}/listings/run=0")
+    assert jobs.committed_runs(spark, root) == []
+    assert jobs.ingest(spark, root, files) == 1
+    assert_same_rows(spark_rows(jobs.corpus(spark, root)), spark_rows(common.books(spark, _odd())))
+    assert_same_rows(spark_rows(jobs.word_counts(spark, root)),
+                     spark_rows(frequency.word_frequency(common.words_of(common.books(spark, _odd())))))
 
 
 def test_incremental_word_counts_any_split(spark):
