@@ -30,9 +30,12 @@ def remaining_feed_lines(book_lines: DataFrame) -> DataFrame:
 def assemble_lines(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
     """Join lines per book in ascending ``line_no`` with LF.
 
+    A ``chunk`` column, when present, is used as given, so that an input already
+    partitioned by ``(file_name, chunk)`` is not shuffled again.
     Output: ``file_name, text, n_lines, last_sent_at``.
     """
-    chunk = F.floor(F.col("line_no") / F.lit(chunk_lines)).alias("chunk")
+    chunk = (F.col("chunk") if "chunk" in lines.columns
+             else F.floor(F.col("line_no") / F.lit(chunk_lines))).alias("chunk")
     parts = (lines.select("file_name", "line_no", "line", "sent_at", chunk)
              .groupBy("file_name", "chunk")
              .agg(F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("ls"),
@@ -50,9 +53,19 @@ def assemble_lines(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFram
     )
 
 
-def feed_books(book_lines: DataFrame) -> DataFrame:
-    """Reassemble the feed into one whole text per book."""
-    return assemble_lines(remaining_feed_lines(book_lines))
+def feed_books(book_lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
+    """Reassemble the feed into one whole text per book.
+
+    Rows are shuffled once, by ``(file_name, chunk)``: that partitioning serves both the
+    choice of each line's earliest copy (a chunk determines its lines) and the assembly
+    of the chunk, and it spreads a very large book over as many tasks as it has chunks.
+    """
+    chunk = F.floor(F.col("line_no") / F.lit(chunk_lines))
+    spread = book_lines.withColumn("chunk", chunk).repartition("file_name", "chunk")
+    first = F.min_by(F.struct("line", "sent_at"), "sent_at")
+    kept = (spread.groupBy("file_name", "chunk", "line_no").agg(first.alias("k"))
+            .select("file_name", "chunk", "line_no", "k.line", "k.sent_at").where(F.col("line").isNotNull()))
+    return assemble_lines(kept, chunk_lines)
 
 
 def feed_line_quarantine(book_lines: DataFrame) -> DataFrame:
