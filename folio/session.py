@@ -15,9 +15,16 @@ def shared_dir(spark: SparkSession) -> str:
     Jobs that write intermediate or result tables without being given a location put them
     under this folder, so that every executor (and a restarted job) can reach them.
     """
-    folder = spark.conf.get(CHECKPOINT_CONF, None)
+    sc = spark.sparkContext
+    folder = spark.conf.get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
     if not folder:
-        raise ValueError(f"{CHECKPOINT_CONF} is not set; point it at a folder shared by the cluster")
+        if not sc.master.startswith("local"):
+            raise ValueError(f"{CHECKPOINT_CONF} is not set; point it at a folder shared by the cluster")
+        # In local mode the machine is the whole cluster, so a fresh local folder is shared.
+        import tempfile
+
+        folder = tempfile.mkdtemp(prefix="folio-")
+        sc.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 

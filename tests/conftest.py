@@ -26,11 +26,9 @@ def spark():
                .config("spark.driver.memory", "4g"))
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
+    if not session.conf.get("spark.checkpoint.dir", None) and session.sparkContext.getCheckpointDir() is None:
         # Tests run in local mode, where a local folder is shared by the whole "cluster".
-        folder = tempfile.mkdtemp(prefix="folio-ckpt-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="folio-ckpt-"))
     yield session
     session.stop()
 
