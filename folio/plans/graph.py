@@ -90,7 +90,7 @@ def top_influenced(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def author_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
     """``author, books, out_degree, in_degree`` for every author."""
-    return graph.author_degrees(_author_years(spark, data_dir), _counts(spark, data_dir), WINDOW)
+    return graph.author_degrees(_counts(spark, data_dir), WINDOW)
 
 
 def influence_window_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,13 +42,13 @@ def test_author_years_and_rejects(small):
 
 
 def test_small_graph(small):
-    _, books, counts = small
+    _, _, counts = small
     edges = sorted(tuple(r) for r in graph.edges(counts, 5).collect())
     assert edges == sorted([("Ann", "Bo"), ("Ann", "Bo"), ("Ann", "Cy"), ("Ann", "Cy"), ("Bo", "Cy"), ("Cy", "Bo")])
     assert graph.edge_count(counts, 5).first()["edges"] == 6
     assert {r["author"]: r["degree"] for r in graph.out_degree(counts, 5).collect()} == {"Ann": 4, "Bo": 1, "Cy": 1}
     assert {r["author"]: r["degree"] for r in graph.in_degree(counts, 5).collect()} == {"Bo": 3, "Cy": 3}
-    degrees = {r["author"]: tuple(r)[1:] for r in graph.author_degrees(books, counts, 5).collect()}
+    degrees = {r["author"]: tuple(r)[1:] for r in graph.author_degrees(counts, 5).collect()}
     assert degrees == {"Ann": (2, 4, 0), "Bo": (1, 1, 3), "Cy": (1, 1, 3), "Di": (1, 0, 0), "": (1, 0, 0)}
 
 
