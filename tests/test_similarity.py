@@ -175,3 +175,18 @@ def test_lsh_pairs_are_exact_and_nearly_complete(spark):
     for k, v in approx.items():
         assert v == pytest.approx(exact[k], abs=1e-12)
         assert (k[1], k[0]) in approx
+
+
+def test_neighbours_across_tables_equal_brute_force(spark):
+    right, rrows = _random_parts(spark, 26, seed=8)
+    left, lrows = _random_parts(spark, 9, zero_rows=1, dup_rows=2, seed=9)
+    cand = similarity.neighbours(left, right, 4, exclude_same=False, block_rows=3)
+    got = {}
+    for r in similarity.rank_neighbours(cand, 4).collect():
+        got.setdefault(r["file_a"], []).append((r["rank"], r["file_b"]))
+    for a, ia, va in lrows:
+        scores = {}
+        for b, ib, vb in rrows:
+            scores[b] = _brute_force([(a, ia, va), ("\x00" + b, ib, vb)])[(a, "\x00" + b)]
+        order = sorted(scores, key=lambda b: (_key(scores[b]), b))[:4]
+        assert sorted(got.get(a, [])) == [(i + 1, b) for i, b in enumerate(order)]
