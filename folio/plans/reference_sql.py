@@ -131,6 +131,10 @@ _FEED_TOKENS = _with(_FEED, _tokens("feed"))
 _BOOK_FILTERED = _with(_BOOKS, _tokens("books"), _STOPS)
 _BOOK_META = _with(_BOOKS, _META)
 _BOOK_VECTORS = _with(_BOOKS, _tokens("books"), _STOPS, _TFIDF)
+_SAMPLE_VECTORS = _with(
+    _BOOKS, "sample AS (SELECT * FROM books ORDER BY file_name LIMIT 10)", _tokens("sample"), _STOPS,
+    _TFIDF.replace("count(*) AS n FROM books", "count(*) AS n FROM sample")
+          .replace("FROM books b LEFT JOIN vec", "FROM sample b LEFT JOIN vec"))
 
 _WORDS = "SELECT file_name, unnest(words) AS word FROM tok"
 _BIGRAMS = ("SELECT file_name, list_transform(range(1, len(words)), lambda i: words[i] || ' ' || words[i + 1]) "
@@ -338,6 +342,11 @@ ranked AS (
   FROM src s JOIN cos c ON c.file_a = s.file_name)
 SELECT request_id, rank::INT AS rank, file_a, file_b, cosine FROM ranked WHERE rank <= k"""
 
+TEN_BOOK_TFIDF_SQL = _SAMPLE_VECTORS + "SELECT file_name, bucket, tf, weight FROM vec"
+TEN_BOOK_SIMILARITY_SQL = _SAMPLE_VECTORS + """
+SELECT (row_number() OVER (ORDER BY round(cosine, 6) DESC NULLS LAST, file_a, file_b))::INT AS rank,
+       file_a, file_b, cosine FROM cos WHERE contains(file_a, '10.txt') ORDER BY rank LIMIT 5"""
+
 
 def all_reference_sql() -> dict[str, str]:
     """Every reference query, keyed by the job it describes."""
