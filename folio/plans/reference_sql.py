@@ -29,21 +29,22 @@ feed AS (
   FROM kept WHERE line IS NOT NULL GROUP BY file_name)"""
 
 
-def _tokens(source: str) -> str:
-    """CTEs ``clean`` and ``tok`` over a ``(file_name, text)`` relation named ``source``."""
+def _tokens(source: str, prefix: str = "") -> str:
+    """CTEs ``clean`` and ``tok`` (names prefixed) over a ``(file_name, text)`` relation ``source``."""
+    p = prefix
     return rf"""
-clean AS (
+{p}clean AS (
   SELECT file_name, text, lower(regexp_replace(text, '[^A-Za-z \t\n\x0B\f\r]', '', 'g')) AS clean_text
   FROM {source}),
-spaced AS (
+{p}spaced AS (
   SELECT file_name, clean_text, rtrim(regexp_replace(clean_text, '[\t\n\x0B\f\r]', ' ', 'g')) AS s
-  FROM clean),
-tok AS (
+  FROM {p}clean),
+{p}tok AS (
   SELECT file_name,
          CASE WHEN clean_text = '' THEN ['']
               WHEN s = '' THEN []::VARCHAR[]
               ELSE string_split(s, ' ') END AS words
-  FROM spaced)"""
+  FROM {p}spaced)"""
 
 
 _STOPS = r"""
@@ -347,6 +348,38 @@ TEN_BOOK_SIMILARITY_SQL = _SAMPLE_VECTORS + """
 SELECT (row_number() OVER (ORDER BY round(cosine, 6) DESC NULLS LAST, file_a, file_b))::INT AS rank,
        file_a, file_b, cosine FROM cos WHERE contains(file_a, '10.txt') ORDER BY rank LIMIT 5"""
 
+_FEED_VECTORS = _with(
+    _BOOKS, _FEED, _tokens("books"), _STOPS, _tokens("feed", "f"),
+    "ffilt AS (SELECT file_name, list_filter(words, lambda x: NOT list_contains(l, x)) AS filtered FROM ftok, stoplist)",
+    _TFIDF.replace("SELECT DISTINCT unnest(filtered) AS term FROM filt",
+                   "SELECT DISTINCT unnest(filtered) AS term FROM (SELECT filtered FROM filt UNION ALL "
+                   "SELECT filtered FROM ffilt)")) + r""",
+ftf AS (
+  SELECT o.file_name, b.bucket, count(*)::DOUBLE AS tf
+  FROM (SELECT file_name, unnest(filtered) AS term FROM ffilt) o JOIN buckets b USING (term)
+  GROUP BY o.file_name, b.bucket),
+fvec AS (SELECT ftf.file_name, ftf.bucket, ftf.tf, ftf.tf * idf.idf AS weight FROM ftf JOIN idf USING (bucket)),
+fnorms AS (
+  SELECT f.file_name, coalesce(sqrt(sum(v.weight * v.weight)), 0.0) AS norm
+  FROM feed f LEFT JOIN fvec v USING (file_name) GROUP BY f.file_name),
+fdots AS (
+  SELECT f.file_name AS feed_file, a.file_name AS archive_file, sum(f.weight * a.weight) AS dot
+  FROM fvec f JOIN vec a USING (bucket) GROUP BY 1, 2),
+fcos AS (
+  SELECT f.file_name AS feed_file, a.file_name AS archive_file,
+         CASE WHEN f.norm = 0 OR a.norm = 0 THEN NULL ELSE coalesce(d.dot, 0.0) / (f.norm * a.norm) END AS cosine
+  FROM fnorms f CROSS JOIN norms a
+  LEFT JOIN fdots d ON d.feed_file = f.file_name AND d.archive_file = a.file_name)
+"""
+
+APPLY_IDF_MODEL_TO_FEED_SQL = _FEED_VECTORS + "SELECT file_name, bucket, tf, weight FROM fvec"
+FEED_SIMILAR_TO_ARCHIVE_SQL = _FEED_VECTORS + """
+SELECT feed_file, rank, archive_file, cosine FROM (
+  SELECT feed_file, (row_number() OVER (PARTITION BY feed_file
+                                        ORDER BY round(cosine, 6) DESC NULLS LAST, archive_file))::INT AS rank,
+         archive_file, cosine FROM fcos)
+WHERE rank <= 5"""
+
 
 def all_reference_sql() -> dict[str, str]:
     """Every reference query, keyed by the job it describes."""
