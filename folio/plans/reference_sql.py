@@ -313,6 +313,13 @@ TERM_BUCKETS_SQL = _BOOK_VECTORS + "SELECT term, bucket FROM buckets"
 HASHED_TERM_FREQUENCY_SQL = _BOOK_VECTORS + "SELECT file_name, bucket, tf FROM tf"
 FIT_IDF_MODEL_SQL = _BOOK_VECTORS + "SELECT bucket, doc_freq, idf FROM idf"
 TFIDF_VECTORS_SQL = _BOOK_VECTORS + "SELECT file_name, bucket, tf, weight FROM vec"
+TFIDF_DENSE_ARRAYS_SQL = _BOOK_VECTORS + """
+SELECT b.file_name,
+       list_transform(range(1000), lambda i: coalesce(
+         list_extract(list_filter(w.ws, lambda e: e.bucket = i), 1).weight, 0.0)) AS "values"
+FROM books b LEFT JOIN (
+  SELECT file_name, list(struct_pack(bucket := bucket, weight := weight)) AS ws FROM vec GROUP BY file_name) w
+USING (file_name)"""
 DOCUMENT_NORMS_SQL = _BOOK_VECTORS + "SELECT file_name, norm FROM norms"
 ALL_PAIRS_COSINE_SQL = _BOOK_VECTORS + "SELECT file_a, file_b, cosine FROM cos"
 SIMILAR_PAIRS_ABOVE_THRESHOLD_SQL = _BOOK_VECTORS + """
