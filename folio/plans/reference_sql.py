@@ -285,6 +285,15 @@ SELECT w::INT AS window_years,
        END AS density
 FROM range(11) r(w), (SELECT count(DISTINCT author) AS n FROM ay) a"""
 
+INFLUENCE_COMPONENTS_SQL = _BOOK_PAIRS + """,
+und AS (SELECT DISTINCT author1 AS u, author2 AS v FROM pairs
+        UNION SELECT DISTINCT author2 AS u, author1 AS v FROM pairs),
+reach(author, r) AS (
+  SELECT DISTINCT author, author FROM ay
+  UNION
+  SELECT reach.author, und.v FROM reach JOIN und ON und.u = reach.r)
+SELECT author, min(r) AS component FROM reach GROUP BY author"""
+
 CORPUS_COUNTS_SQL = _BOOK_PAIRS + """
 SELECT (SELECT count(*) FROM books)::BIGINT AS books, (SELECT count(*) FROM books)::BIGINT AS vectors,
        ((SELECT count(*) FROM books) * ((SELECT count(*) FROM books) - 1))::BIGINT AS ordered_pairs,
