@@ -14,7 +14,7 @@ Jaccard similarity of their sets reaches the threshold, and linked documents for
    separate groups is then compared across groups, so that no link between groups is lost while
    thousands of copies of one text never make all their pairs.
 5. Candidates whose estimated similarity is far below the threshold are dropped; all others are
-   confirmed on their full shingle sets.
+   confirmed on their full shingle sets. Only confirmed links leave the join.
 """
 
 from __future__ import annotations
@@ -39,6 +39,9 @@ SAME_BY_CHANCE = 1 / 3072
 #: Five standard deviations of an estimate from 128 registers at the threshold.
 ESTIMATE_SLACK = 0.19
 
+#: The same for an estimate from one bit of each register.
+BIT_SLACK = 0.29
+
 _BUCKET_EDGES = np.arange(REGISTERS, dtype=np.uint64) << np.uint64(57)
 #: For every bucket, the order in which it looks at the others when it is empty.
 _BORROW_RANK = np.random.default_rng(7).permuted(np.tile(np.arange(REGISTERS, dtype=np.int16), (REGISTERS, 1)), axis=1)
@@ -85,25 +88,28 @@ def _bands(values: np.ndarray) -> np.ndarray:
 
 
 def sketches(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
-    """``(doc_id, n_shingles, set_a, set_b, bands)`` for every row of ``docs(doc_id, text)``.
+    """``(doc_id, n_shingles, set_a, set_b, bands, bits)`` for every row of ``docs(doc_id, text)``.
 
     ``set_a`` and ``set_b`` name the set: equal sets have equal values. ``bands`` holds the
-    registers, four to a value; it is null for an empty set.
+    registers, four to a value, and ``bits`` the lowest bit of each, 64 to a value; both are null
+    for an empty set.
     """
     def work(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        sizes, names, bands = [], [], []
+        sizes, names, bands, bits = [], [], [], []
         for shingles in shingle_sets(batch.column(1), words):
             sizes.append(len(shingles))
             names.append((shingles.sum(dtype=np.uint64), mix(shingles).sum(dtype=np.uint64)))
-            bands.append(_bands(registers(shingles)) if len(shingles) else None)
+            values = registers(shingles) if len(shingles) else None
+            bands.append(None if values is None else _bands(values))
+            bits.append(None if values is None else np.packbits((values & np.uint64(1)).astype(bool)).view(np.int64))
         name = np.array(names, np.uint64).view(np.int64)
         yield pa.RecordBatch.from_arrays(
             [batch.column(0).cast(pa.int64()), pa.array(sizes, pa.int64()), pa.array(name[:, 0]), pa.array(name[:, 1]),
-             pa.array(bands, pa.list_(pa.int64()))],
-            ["doc_id", "n_shingles", "set_a", "set_b", "bands"])
+             pa.array(bands, pa.list_(pa.int64())), pa.array(bits, pa.list_(pa.int64()))],
+            ["doc_id", "n_shingles", "set_a", "set_b", "bands", "bits"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        map_batches(work), "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>")
+        map_batches(work), "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, bits array<long>")
 
 
 def _sets(docs: DataFrame, words: int) -> DataFrame:
@@ -129,14 +135,16 @@ def estimated_similarity(a: str, b: str) -> Column:
     return (equal / REGISTERS - SAME_BY_CHANCE) / (1 - SAME_BY_CHANCE)
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` whose full shingle sets are similar enough."""
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = kept(_sets(docs.select("doc_id", "text").join(needed, "doc_id"), words))
-    both = (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("one")), "a")
-            .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("two")), "b"))
-    shared = F.size(F.array_intersect("one", "two")).cast("long")
-    return both.where(100 * shared >= percent * (F.size("one") + F.size("two") - shared)).select("a", "b").distinct()
+def _maybe_similar(one: str, two: str, percent: int) -> Column:
+    """Whether two ``bits`` columns allow the similarity: unequal registers agree in one bit half of the time."""
+    unequal = F.bit_count(F.col(one)[0].bitwiseXOR(F.col(two)[0])) + F.bit_count(F.col(one)[1].bitwiseXOR(F.col(two)[1]))
+    return 1 - 2 * unequal / REGISTERS >= percent / 100 - BIT_SLACK
+
+
+def _similar(one: str, two: str, percent: int) -> Column:
+    """Whether two shingle sets, given by columns, reach the similarity."""
+    shared = F.size(F.array_intersect(one, two)).cast("long")
+    return 100 * shared >= percent * (F.size(one) + F.size(two) - shared)
 
 
 def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = THRESHOLD_PERCENT) -> DataFrame:
@@ -165,28 +173,31 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
     stars = (buckets.join(centres, ["band", "value"]).where("doc_id <> centre")
              .select(F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b")).distinct())
 
-    registers_of = reps.select("doc_id", "bands")
+    # The full sets of all documents that share a band with another one.
+    shared = buckets.select("doc_id").distinct()
+    full = kept(_sets(docs.select("doc_id", "text").join(shared, "doc_id"), words).join(reps.select("doc_id", "bands", "bits"), "doc_id"))
     least = percent / 100 - ESTIMATE_SLACK
-
-    def likely(pairs: DataFrame) -> DataFrame:
-        return (pairs.join(registers_of.select(F.col("doc_id").alias("a"), F.col("bands").alias("one")), "a")
-                .join(registers_of.select(F.col("doc_id").alias("b"), F.col("bands").alias("two")), "b")
-                .where(estimated_similarity("one", "two") >= least).select("a", "b"))
-
-    links = kept(_confirmed(kept(likely(stars)), docs, words, percent))
+    links = kept(
+        stars.join(full.select(F.col("doc_id").alias("a"), F.col("bands").alias("bands_a"), F.col("shingles").alias("set_a")), "a")
+        .join(full.select(F.col("doc_id").alias("b"), F.col("bands").alias("bands_b"), F.col("shingles").alias("set_b")), "b")
+        .where((estimated_similarity("bands_a", "bands_b") >= least) & _similar("set_a", "set_b", percent)).select("a", "b").distinct())
     groups = components(links)
 
-    # Buckets whose members are still in several groups: compare across the groups.
+    # Buckets whose members are still in several groups: compare across the groups, where the bucket is.
     placed = (buckets.select("doc_id", "band", "value").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
               .withColumn("component", F.coalesce("component", "doc_id")))
     mixed = placed.groupBy("band", "value").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    open_members = kept(placed.join(mixed.select("band", "value"), ["band", "value"]).join(registers_of, "doc_id"))
+    open_members = kept(placed.join(mixed.select("band", "value"), ["band", "value"]).join(full, "doc_id"))
     one, two = open_members.alias("one"), open_members.alias("two")
-    across = (one.join(two, ["band", "value"])
-              .where((F.col("one.doc_id") < F.col("two.doc_id")) & (F.col("one.component") != F.col("two.component"))
-                     & (estimated_similarity("one.bands", "two.bands") >= least))
-              .select(F.col("one.doc_id").alias("a"), F.col("two.doc_id").alias("b")).distinct())
-    more = _confirmed(kept(across.join(stars, ["a", "b"], "left_anti")), docs, words, percent)
+    smaller = F.least(F.size("one.shingles"), F.size("two.shingles"))
+    larger = F.greatest(F.size("one.shingles"), F.size("two.shingles"))
+    # A pair that shares several bands is compared in the first of them.
+    earlier = F.zip_with(F.slice("one.bands", F.lit(1), F.col("one.band")), F.slice("two.bands", F.lit(1), F.col("one.band")), lambda x, y: x == y)
+    more = kept(one.join(two, (F.col("one.band") == F.col("two.band")) & (F.col("one.value") == F.col("two.value"))
+                         & (F.col("one.doc_id") < F.col("two.doc_id")) & (F.col("one.component") != F.col("two.component"))
+                         & (100 * smaller >= percent * larger) & _maybe_similar("one.bits", "two.bits", percent) & ~F.array_contains(earlier, True)
+                         & _similar("one.shingles", "two.shingles", percent))
+                .select(F.col("one.doc_id").alias("a"), F.col("two.doc_id").alias("b")).distinct())
 
     # Rows that share an id, with different texts, hold their sets together.
     same_set = sets.join(of_set, ["set_a", "set_b"]).where("doc_id <> rep").select(F.col("doc_id").alias("a"), F.col("rep").alias("b"))
