@@ -187,15 +187,13 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
     placed = (buckets.select("doc_id", "band", "value").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
               .withColumn("component", F.coalesce("component", "doc_id")))
     mixed = placed.groupBy("band", "value").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    open_members = kept(placed.join(mixed.select("band", "value"), ["band", "value"]).join(full, "doc_id"))
+    open_members = kept(placed.join(mixed.select("band", "value"), ["band", "value"]).join(full.drop("bands"), "doc_id"))
     one, two = open_members.alias("one"), open_members.alias("two")
     smaller = F.least(F.size("one.shingles"), F.size("two.shingles"))
     larger = F.greatest(F.size("one.shingles"), F.size("two.shingles"))
-    # A pair that shares several bands is compared in the first of them.
-    earlier = F.zip_with(F.slice("one.bands", F.lit(1), F.col("one.band")), F.slice("two.bands", F.lit(1), F.col("one.band")), lambda x, y: x == y)
     more = kept(one.join(two, (F.col("one.band") == F.col("two.band")) & (F.col("one.value") == F.col("two.value"))
                          & (F.col("one.doc_id") < F.col("two.doc_id")) & (F.col("one.component") != F.col("two.component"))
-                         & (100 * smaller >= percent * larger) & _maybe_similar("one.bits", "two.bits", percent) & ~F.array_contains(earlier, True)
+                         & (100 * smaller >= percent * larger) & _maybe_similar("one.bits", "two.bits", percent)
                          & _similar("one.shingles", "two.shingles", percent))
                 .select(F.col("one.doc_id").alias("a"), F.col("two.doc_id").alias("b")).distinct())
 
