@@ -75,7 +75,8 @@ def site_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = spark.read.parquet(f"{data_dir}/pages.parquet")
     host = F.lower(F.regexp_extract("url", r"^[^:/?#]*://(?:[^/?#@]*@)?([^/?#:]+)", 1))
     read = pages.select("page_id", F.nullif(host, F.lit("")).alias("host"), page_text(F.col("html")).alias("text"))
-    return drop_site_boilerplate(read, site="host").select("page_id", "host", "n_lines", "n_dropped", "text")
+    # Parsing costs more than storing the text, which is read twice.
+    return drop_site_boilerplate(written(read, "page-text"), site="host").select("page_id", "host", "n_lines", "n_dropped", "text")
 
 
 def without_source_boilerplate(docs: DataFrame) -> DataFrame:
