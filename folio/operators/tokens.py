@@ -11,10 +11,6 @@ from pyspark.ml.feature import StopWordsRemover
 
 from folio.functions.text import clean_text, ngrams, tokenize
 
-# Largest stop-word list that is shipped to tasks inside the plan. Beyond it, stop words
-# are removed with a join instead.
-MAX_INLINE_STOP_WORDS = 100_000
-
 
 def cleaned(books: DataFrame, text_col: str = "text", output_col: str = "clean_text") -> DataFrame:
     """Add ``clean_text``: lower-case ASCII letters and whitespace only."""
@@ -31,27 +27,12 @@ def remove_stop_words(books: DataFrame, stop_set: DataFrame, input_col: str = "w
                       output_col: str = "filtered") -> DataFrame:
     """Add ``filtered``: the tokens without stop words, keeping order, duplicates and empties.
 
-    ``stop_set`` has one normalised word per row. A list of checked size goes into a
-    ``StopWordsRemover`` (a hash-set lookup per token inside the JVM). A larger list falls
-    back to a join on the exploded tokens.
+    ``stop_set`` has one normalised word per row. The list describes a language and does not
+    grow with the corpus, so it goes into a ``StopWordsRemover``: a hash-set lookup per token.
     """
-    n = stop_set.count()
-    if n <= MAX_INLINE_STOP_WORDS:
-        words = [r["word"] for r in stop_set.collect()]
-        remover = StopWordsRemover(inputCol=input_col, outputCol=output_col,
-                                   stopWords=words, caseSensitive=True)
-        return remover.transform(books)
-    key = "_book_key"
-    keyed = books.withColumn(key, F.monotonically_increasing_id())
-    exploded = (keyed.select(key, F.posexplode_outer(input_col).alias("_pos", "_tok"))
-                .where(F.col("_tok").isNotNull()))
-    kept = exploded.join(stop_set.withColumnRenamed("word", "_tok"), "_tok", "left_anti")
-    lists = (kept.groupBy(key)
-             .agg(F.array_sort(F.collect_list(F.struct("_pos", "_tok"))).alias("_l"))
-             .select(key, F.transform("_l", lambda s: s["_tok"]).alias(output_col)))
-    out = keyed.join(lists, key, "left")
-    return (out.withColumn(output_col, F.coalesce(F.col(output_col), F.array().cast("array<string>")))
-            .drop(key))
+    words = [r["word"] for r in stop_set.collect()]
+    remover = StopWordsRemover(inputCol=input_col, outputCol=output_col, stopWords=words, caseSensitive=True)
+    return remover.transform(books)
 
 
 def with_ngrams(books: DataFrame, n: int = 2, input_col: str = "words",

@@ -8,6 +8,8 @@ is readable (not null) and not empty; an older version never stands in for a bad
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,15 +59,37 @@ def upsert_books(base: DataFrame, updates: DataFrame, key: str = "file_name") ->
     return kept.select(*cols).unionByName(updates.select(*cols))
 
 
+def _zero_byte_files(spark: SparkSession, path_glob: str) -> list[tuple]:
+    """``(file_name, text, file_size, modified_at)`` of the empty files, which Spark's file readers leave out."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(path_glob)
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = []
+    for match in fs.globStatus(pattern) or []:
+        for status in fs.listStatus(match.getPath()) if match.isDirectory() else [match]:
+            name = status.getPath().getName()
+            if status.isFile() and status.getLen() == 0 and name[0] not in "_.":
+                when = dt.datetime.fromtimestamp(status.getModificationTime() / 1000, dt.timezone.utc)
+                uri = status.getPath().toUri()
+                host = uri.getAuthority()
+                found.append((f"{uri.getScheme()}:{'//' + host if host else ''}{uri.getPath()}", "", 0, when))
+    return found
+
+
 def load_text_files(spark: SparkSession, path_glob: str) -> DataFrame:
-    """Read every matching file whole into ``(file_name, text)``.
+    """Read every matching file whole into ``(file_name, text, file_size, modified_at)``.
 
+    These are the columns of ``book_files``, so the result can go wherever that table can.
     ``file_name`` is the file's full URI with percent-escapes decoded. Bytes are decoded as
-    UTF-8 and invalid sequences become U+FFFD. Zero-byte files yield no row, and names that
+    UTF-8 and invalid sequences become U+FFFD; a zero-byte file has the empty text. Names that
     start with ``_`` or ``.`` are skipped as hidden files.
     """
-    raw = spark.read.text(path_glob, wholetext=True)
+    raw = spark.read.format("binaryFile").load(path_glob)
     path = F.col("_metadata.file_path")
     # Protect '+' before decoding: URL decoding would turn it into a space.
     decoded = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
-    return raw.select(decoded.alias("file_name"), F.make_valid_utf8(F.col("value")).alias("text"))
+    files = raw.select(decoded.alias("file_name"), F.make_valid_utf8(F.col("content").cast("string")).alias("text"),
+                       F.col("length").alias("file_size"), F.col("modificationTime").alias("modified_at"))
+    empty = spark.createDataFrame(_zero_byte_files(spark, path_glob),
+                                  "file_name string, text string, file_size long, modified_at timestamp")
+    return files.union(empty)

@@ -12,6 +12,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stop_word_set(stop_words: DataFrame, column: str = "word") -> DataFrame:
-    """Distinct stop words: non-null entries trimmed of surrounding spaces and lower-cased."""
+    """Distinct stop words: entries trimmed of surrounding spaces and lower-cased, without nulls and blanks."""
     w = F.lower(F.trim(F.col(column)))
-    return stop_words.where(F.col(column).isNotNull()).select(w.alias("word")).distinct()
+    return stop_words.select(w.alias("word")).where("word <> ''").distinct()

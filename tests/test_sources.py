@@ -90,4 +90,16 @@ def test_load_text_files(spark):
     rows = {r["file_name"].rsplit("/", 1)[-1]: r["text"]
             for r in archive.load_text_files(spark, os.path.join(folder, "*.txt")).collect()}
     assert rows == {"10.txt": "a\r\nb", "a b.txt": "x", "c+d.txt": "y", "bom.txt": "﻿hi",
-                    "latin.txt": "caf�"}
+                    "latin.txt": "caf�", "empty.txt": ""}
+
+
+def test_loaded_files_can_be_listings(spark, tmp_path):
+    (tmp_path / "a.txt").write_bytes("Author: X\r\n\ufeffprose ".encode())
+    (tmp_path / "empty.txt").write_bytes(b"")
+    listings = archive.load_text_files(spark, str(tmp_path))
+    assert listings.columns == ["file_name", "text", "file_size", "modified_at"]
+    assert [r["text"] for r in archive.current_books(listings).collect()] == ["Author: X\r\n\ufeffprose "]
+    empty = next(r for r in listings.collect() if r["text"] == "")
+    assert empty["file_size"] == 0
+    full = next(r for r in listings.collect() if r["text"])
+    assert empty["file_name"].rpartition("/")[0] == full["file_name"].rpartition("/")[0]

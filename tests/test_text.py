@@ -85,3 +85,12 @@ def test_author_and_year(spark):
 def test_base_name(spark):
     df = spark.createDataFrame([("file:/a/b/10.txt",), ("10.txt",), ("file:/a/dir/",)], "f string")
     assert [r[0] for r in df.select(base_name("f")).collect()] == ["10.txt", "10.txt", ""]
+
+
+def test_blank_stop_words_leave_empty_tokens(spark):
+    from folio.operators.tokens import remove_stop_words
+    from folio.sources.tables import stop_word_set
+
+    stops = stop_word_set(spark.createDataFrame([("The ",), (" ",), ("",), (None,)], "word string"))
+    books = spark.createDataFrame([(["the", "", "cat"],)], "words array<string>")
+    assert remove_stop_words(books, stops).first()["filtered"] == ["", "cat"]
