@@ -14,6 +14,17 @@ def book_metadata(books: DataFrame, text_col: str = "text") -> DataFrame:
                         extract_year(text_col).alias("year"))
 
 
+def current_metadata(book_files: DataFrame) -> DataFrame:
+    """``book_metadata`` of the current books, taken from file listings.
+
+    Author and year are read before the latest version of a file is chosen, so that no text is shuffled.
+    """
+    listed = book_files.select("file_name", "modified_at", extract_author("text").alias("author"),
+                               extract_year("text").alias("year"), (F.col("text") != "").alias("readable"))
+    latest = listed.groupBy("file_name").agg(F.max_by(F.struct("author", "year", "readable"), "modified_at").alias("v"))
+    return latest.where("v.readable").select("file_name", "v.author", "v.year")
+
+
 def _known(meta: DataFrame):
     return (F.col("author") != F.lit(UNKNOWN_AUTHOR)) & (F.col("year") > 0)
 

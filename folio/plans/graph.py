@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from folio.operators import graph, metadata
 from folio.plans import common
+from folio.sources.tables import read_table
 
 WINDOW = 5
 
 
 def _meta(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metadata.book_metadata(common.books(spark, data_dir))
+    return metadata.current_metadata(read_table(spark, data_dir, "book_files"))
 
 
 def _author_years(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,19 +96,22 @@ def author_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def influence_window_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Edges, author pairs and density for windows 0 to 10."""
-    return graph.window_sweep(spark, _counts(spark, data_dir), 10)
+    return graph.window_sweep(_counts(spark, data_dir), 10)
+
+
+def influence_edges_by_year_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``year_gap, edges``: what each further year of the window adds, for gaps 0 to 10."""
+    return graph.edges_by_gap(_counts(spark, data_dir), 10)
 
 
 def author_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """PageRank of every author over the weighted network."""
-    counts = _counts(spark, data_dir)
-    return graph.pagerank(counts.select("author"), graph.weighted_edges(counts, WINDOW))
+    return graph.pagerank(_counts(spark, data_dir), WINDOW)
 
 
 def influence_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connected component of every author, ignoring edge direction."""
-    counts = _counts(spark, data_dir)
-    return graph.components(counts.select("author"), graph.weighted_edges(counts, WINDOW))
+    return graph.components(_counts(spark, data_dir), WINDOW)
 
 
 def corpus_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,8 +120,7 @@ def corpus_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     Every book receives a vector (an empty one without terms), so ``vectors`` equals
     ``books``, and ``ordered_pairs`` is N x (N - 1), computed without pairing books.
     """
-    books = common.books(spark, data_dir)
-    n = books.agg(F.count(F.lit(1)).alias("n"))
+    n = _meta(spark, data_dir).agg(F.count(F.lit(1)).alias("n"))
     counts = _counts(spark, data_dir)
     authors = counts.select("author").distinct().agg(F.count(F.lit(1))).scalar()
     edge_total = graph.edge_count(counts, WINDOW).select("edges").scalar()

@@ -285,6 +285,9 @@ SELECT w::INT AS window_years,
        END AS density
 FROM range(11) r(w), (SELECT count(DISTINCT author) AS n FROM ay) a"""
 
+INFLUENCE_EDGES_BY_YEAR_GAP_SQL = _with(_BOOKS, _META) + """
+SELECT g::INT AS year_gap, count(b.year)::BIGINT AS edges FROM range(11) r(g) CROSS JOIN ay a
+LEFT JOIN ay b ON b.author <> a.author AND b.year = a.year + g GROUP BY g"""
 INFLUENCE_COMPONENTS_SQL = _BOOK_PAIRS + """,
 und AS (SELECT DISTINCT author1 AS u, author2 AS v FROM pairs
         UNION SELECT DISTINCT author2 AS u, author1 AS v FROM pairs),

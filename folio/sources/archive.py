@@ -34,11 +34,14 @@ def current_books(book_files: DataFrame) -> DataFrame:
 
 
 def file_quarantine(book_files: DataFrame) -> DataFrame:
-    """Files whose latest version is unreadable (null text) or empty (zero bytes)."""
-    latest = latest_versions(book_files)
-    reason = F.when(F.col("text").isNull(), "unreadable").otherwise("empty")
-    return (latest.where(F.col("text").isNull() | (F.col("text") == ""))
-            .select("file_name", reason.alias("reason"), "modified_at", "file_size"))
+    """Files whose latest version is unreadable (null text) or empty (zero bytes).
+
+    The reason is found before the latest version is chosen, so that no text is shuffled.
+    """
+    reason = F.when(F.col("text").isNull(), "unreadable").when(F.col("text") == "", "empty")
+    listed = book_files.select("file_name", reason.alias("reason"), "modified_at", "file_size")
+    latest = listed.groupBy("file_name").agg(F.max_by(F.struct("reason", "modified_at", "file_size"), "modified_at").alias("v"))
+    return latest.where("v.reason is not null").select("file_name", "v.reason", "v.modified_at", "v.file_size")
 
 
 def merge_removals(books: DataFrame, removals: DataFrame) -> DataFrame:

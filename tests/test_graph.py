@@ -52,10 +52,10 @@ def test_small_graph(small):
     assert degrees == {"Ann": (2, 4, 0), "Bo": (1, 1, 3), "Cy": (1, 1, 3), "Di": (1, 0, 0), "": (1, 0, 0)}
 
 
-def test_window_sweep(spark, small):
+def test_window_sweep(small):
     _, _, counts = small
     rows = {r["window_years"]: (r["edges"], r["author_pairs"], r["density"])
-            for r in graph.window_sweep(spark, counts, 10).collect()}
+            for r in graph.window_sweep(counts, 10).collect()}
     assert rows[0] == (2, 2, pytest.approx(0.1))
     assert rows[5] == (6, 4, pytest.approx(0.2))
     assert rows[6] == (8, 6, pytest.approx(0.3))
@@ -87,11 +87,12 @@ def test_edges_equal_plain_pairing(spark):
 
 def test_pagerank_matches_linear_solve(spark):
     books, rows = _random_books(spark, 60, seed=4)
-    counts = metadata.author_year_counts(books)
+    # One author without any edge, and one that only receives.
+    more = spark.createDataFrame([("l.txt", "Lonely", 2050), ("m.txt", "Last", 1917)], books.schema)
+    counts = metadata.author_year_counts(books.union(more))
     weighted = graph.weighted_edges(counts, 2)
-    authors = sorted({r[1] for r in rows} | {"Lonely"})
-    got = {r["author"]: r["pagerank"] for r in graph.pagerank(
-        spark.createDataFrame([(a,) for a in authors], "author string"), weighted).collect()}
+    authors = sorted({r[1] for r in rows} | {"Lonely", "Last"})
+    got = {r["author"]: r["pagerank"] for r in graph.pagerank(counts, 2).collect()}
     idx = {a: i for i, a in enumerate(authors)}
     n = len(authors)
     w = np.zeros((n, n))
@@ -107,9 +108,38 @@ def test_pagerank_matches_linear_solve(spark):
     assert sum(got.values()) == pytest.approx(1.0, abs=1e-6)
 
 
-def test_components(spark):
-    edges = spark.createDataFrame([("b", "a", 1), ("c", "b", 2), ("x", "y", 1), ("z", "y", 1)],
-                                  "author1 string, author2 string, weight bigint")
-    authors = spark.createDataFrame([(a,) for a in "abcxyzq"], "author string")
-    got = {r["author"]: r["component"] for r in graph.components(authors, edges).collect()}
-    assert got == {"a": "a", "b": "a", "c": "a", "x": "x", "y": "x", "z": "x", "q": "q"}
+def test_components_match_search(spark):
+    rng = random.Random(5)
+    for _ in range(4):
+        rows = [(f"W{rng.randint(0, 11)}", rng.randrange(1800, 2000), 1) for _ in range(22)]
+        # A chain that only holds together through authors with two distant books.
+        rows += [(f"C{i}", 1700 - 20 * (i + j), 1) for i in range(5) for j in (0, 1)]
+        near = {a: {b for b, y2, _ in rows for c, y1, _ in rows if c == a and abs(y1 - y2) <= 5} for a, _, _ in rows}
+        want = {}
+        for a in sorted(near):
+            reached, todo = set(), [a]
+            while todo:
+                b = todo.pop()
+                if b not in reached:
+                    reached.add(b)
+                    todo += near[b]
+            want[a] = min(reached)
+        counts = spark.createDataFrame(sorted(set(rows)), "author string, year int, books bigint")
+        assert {r["author"]: r["component"] for r in graph.components(counts, 5).collect()} == want
+
+
+def test_edges_by_gap_and_degrees_match_the_edge_list(spark):
+    books, rows = _random_books(spark)
+    counts = metadata.author_year_counts(books)
+    gaps = [y2 - y1 for (_, a1, y1), (_, a2, y2) in itertools.product(rows, rows) if a1 != a2]
+    assert {r["year_gap"]: r["edges"] for r in graph.edges_by_gap(counts, 10).collect()} == {g: gaps.count(g) for g in range(11)}
+    listed = [tuple(r) for r in graph.edges(counts, 5).collect()]
+    degrees = {r["author"]: (r["out_degree"], r["in_degree"]) for r in graph.author_degrees(counts, 5).collect()}
+    assert degrees == {a: (sum(e[0] == a for e in listed), sum(e[1] == a for e in listed)) for a in {r[1] for r in rows}}
+
+
+def test_graph_of_no_books(spark):
+    counts = spark.createDataFrame([], "author string, year int, books bigint")
+    assert graph.edge_count(counts).first()["edges"] == 0
+    for table in (graph.author_degrees(counts), graph.pagerank(counts), graph.components(counts)):
+        assert table.count() == 0

@@ -43,3 +43,19 @@ def test_similarity_uses_grouped_pandas_without_nested_loops(spark):
 def test_per_book_top_k_is_limited_before_the_shuffle(spark):
     plan = _plan(corpus.top_words_per_book(spark, os.path.join(data_root(), "sf0.001")))
     assert "WindowGroupLimit" in plan
+
+
+@pytest.mark.parametrize("job", [graph.extract_book_authors, graph.extract_book_years, graph.book_author_years,
+                                 graph.metadata_rejects, graph.author_year_counts, corpus.book_file_quarantine])
+def test_metadata_jobs_shuffle_no_texts(spark, job):
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        job(spark, os.path.join(data_root(), "sf0.001")).explain("formatted")
+    exchanges = [part for part in buf.getvalue().split("\n\n") if "Exchange" in part.partition("\n")[0]]
+    assert exchanges and not any("text#" in part for part in exchanges)
+
+
+@pytest.mark.parametrize("job", [graph.author_degrees, graph.influence_edge_count, graph.author_pagerank, graph.influence_components])
+def test_network_figures_pair_no_authors(spark, job):
+    plan = _plan(job(spark, os.path.join(data_root(), "sf0.001")))
+    assert "author1" not in plan and "author2" not in plan
