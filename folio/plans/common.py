@@ -47,7 +47,12 @@ class Vectors:
 
 def vectorize(spark: SparkSession, data_dir: str, docs: DataFrame) -> Vectors:
     """Hash the stop-word-free tokens of ``docs`` and fit IDF on them."""
-    tf = features.hashed_tf(filtered_of(spark, data_dir, docs).select("file_name", "filtered"))
+    return vectors_of(filtered_of(spark, data_dir, docs))
+
+
+def vectors_of(filtered: DataFrame) -> Vectors:
+    """Hash the tokens of ``filtered(file_name, filtered)`` and fit IDF on them."""
+    tf = features.hashed_tf(filtered.select("file_name", "filtered"))
     tf = tf.select("file_name", "tf").persist()
     model = features.fit_idf(tf)
     return Vectors(model.transform(tf).select("file_name", "tf", "tfidf").persist(), model)

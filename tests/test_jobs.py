@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from folio.operators import frequency
-from folio.plans import analysis, common, jobs
+from folio.plans import analysis, common, jobs, store
 from folio.sources import archive, feed
 from folio.sources.tables import read_table
 from folio.streaming import feed as feed_stream
@@ -70,6 +70,22 @@ def test_analysis_run_resumes(spark):
     assert set(third.values()) == {"done"}
 
 
+def test_analysis_resumes_on_the_snapshot_it_began_with(spark):
+    archive_dir, out = tempfile.mkdtemp(prefix="folio-archive-"), tempfile.mkdtemp(prefix="folio-run-")
+    os.symlink(os.path.join(_odd(), "stop_words.parquet"), os.path.join(archive_dir, "stop_words.parquet"))
+    files = read_table(spark, _odd(), "book_files")
+    files.write.parquet(f"{archive_dir}/book_files.parquet")
+    analysis.run(spark, archive_dir, out, stop_after=2)
+    # A new delivery arrives between the stop and the restart; its text is made up for this test.
+    late = files.limit(1).withColumn("file_name", F.lit("file:/archive/late.txt")).withColumn("text", F.lit("newcomer words"))
+    late.write.mode("append").parquet(f"{archive_dir}/book_files.parquet")
+    analysis.run(spark, archive_dir, out)
+    want = frequency.word_frequency(common.words_of(common.books(spark, _odd())))
+    assert_same_rows(spark_rows(store.read_current(spark, f"{out}/word_frequency")), spark_rows(want))
+    listed = {r["file_name"] for r in store.read_current(spark, f"{out}/book_word_frequency").collect()}
+    assert listed and "file:/archive/late.txt" not in listed
+
+
 def _split_into_files(spark, name: str, parts: int, repeat_first: bool) -> str:
     """Write a table as several files, newest rows first, to arrive out of order."""
     folder = tempfile.mkdtemp(prefix=f"folio-src-{name}-")
@@ -147,3 +163,17 @@ def test_feed_batch_replay_changes_nothing(spark):
     assert_same_rows(after[0], before[0])
     assert_same_rows(after[1], before[1])
     assert_same_rows(before[0], spark_rows(feed.feed_books(rows)))
+
+
+def test_feed_batch_replay_after_a_crash_during_commit(spark):
+    root = tempfile.mkdtemp(prefix="folio-replay-")
+    rows = read_table(spark, _odd(), "book_lines")
+    feed_stream.fold_feed_batch(spark, root, rows, 0)
+    before = spark_rows(feed_stream.word_counts_table(spark, root))
+    # The files are in place, but the commit marker was never written.
+    for log in ("word_deltas", "chunks", "received"):
+        os.remove(f"{root}/{log}/batch=0/v=0/_SUCCESS")
+    assert feed_stream.word_counts_table(spark, root).count() == 0
+    feed_stream.fold_feed_batch(spark, root, rows, 0)
+    assert_same_rows(spark_rows(feed_stream.word_counts_table(spark, root)), before)
+    assert_same_rows(spark_rows(feed_stream.books_table(spark, root)), spark_rows(feed.feed_books(rows)))
