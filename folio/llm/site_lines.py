@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from folio.llm.links import written
 
 RATIO = 0.1
-MIN_PAGES = 5
+#: A line that only one page has is that page's own, however small the site is.
+MIN_PAGES = 2
 
 #: Tags that end a line when a page is shown.
 BLOCK_TAGS = ("address article aside blockquote body br dd div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "

@@ -170,6 +170,14 @@ def test_boilerplate_is_relative_to_the_site(spark):
     assert out[30]["text"] == "menu" and out[31]["text"] is None and out[7]["text"] == ""
 
 
+def test_boilerplate_of_small_sites(spark):
+    rows = [(i, "four", f"menu\nown {i}") for i in range(4)] + [(10, "one", "menu\nown")]
+    rows += [(20 + i, "more", ("notice\n" if i < 4 else "") + ("pair\n" if 4 <= i < 6 else "") + f"own {i}") for i in range(26)]
+    out = {r["doc_id"]: r["text"] for r in site_lines.drop_site_boilerplate(spark.createDataFrame(rows, "doc_id long, source string, text string")).collect()}
+    assert [out[i] for i in range(4)] == [f"own {i}" for i in range(4)] and out[10] == "menu\nown"
+    assert out[20] == "own 0" and out[24] == "pair\nown 4"
+
+
 def test_language_on_held_out_texts(spark):
     rng = random.Random(9)
     parts = {"aa": ["ka", "ti", "mo"], "bb": ["xel", "dor", "ung"]}
