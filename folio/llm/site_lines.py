@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from folio.llm.links import written
 
 RATIO = 0.1
+#: A source mixes many sites and authors, so that a line repeated by some of them has a smaller share of it.
+SOURCE_RATIO = 0.05
 #: A line that only one page has is that page's own, however small the site is.
 MIN_PAGES = 2
 
@@ -82,6 +84,6 @@ def site_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def without_source_boilerplate(docs: DataFrame) -> DataFrame:
     """``docs`` with each source's boilerplate lines taken out of the texts; ``n_chars`` follows if there is one."""
-    cleaned = drop_site_boilerplate(docs)
+    cleaned = drop_site_boilerplate(docs, ratio=SOURCE_RATIO)
     size = F.length("text").cast(docs.schema["n_chars"].dataType) if "n_chars" in docs.columns else None
     return cleaned.select(*[size.alias(c) if c == "n_chars" else F.col(f"`{c}`") for c in docs.columns])

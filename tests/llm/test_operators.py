@@ -178,6 +178,13 @@ def test_boilerplate_of_small_sites(spark):
     assert out[20] == "own 0" and out[24] == "pair\nown 4"
 
 
+def test_boilerplate_of_a_large_source(spark):
+    rows = [(i, "a", ("notice\n" if i < 16 else "phrase\n" if i < 24 else "") + f"own {i}") for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    out = {r["doc_id"]: r["text"] for r in site_lines.without_source_boilerplate(docs).collect()}
+    assert out == {i: f"phrase\nown {i}" if 16 <= i < 24 else f"own {i}" for i in range(200)}
+
+
 def test_language_on_held_out_texts(spark):
     rng = random.Random(9)
     parts = {"aa": ["ka", "ti", "mo"], "bb": ["xel", "dor", "ung"]}
