@@ -1,8 +1,8 @@
 """Personal data in texts: fixed patterns, and a semi-Markov random field for what they miss.
 
 E-mail addresses, IP addresses, payment cards and phone numbers that follow the usual patterns are found by
-those patterns. The rest of each text is cut into short runs of tokens with digits or an @ sign. A
-semi-Markov conditional random field divides every run into segments of up to five tokens and gives each one a
+those patterns. The rest of each text is cut into short runs of tokens with digits or an @ sign, and the
+words beside an @ sign. A semi-Markov conditional random field divides every run into segments of up to five tokens and gives each one a
 kind, or none; features look at a segment as a whole, such as the lengths of its digit groups or its card
 checksum. Boundaries and kinds are chosen together by dynamic programming.
 
@@ -28,9 +28,12 @@ from folio.llm.textbytes import map_batches, text_blocks
 KINDS = ("email", "ip", "card", "phone")
 MAX_TOKENS = 5
 MAX_TRAINING_TEXTS = 2_000
+#: How often each found value is rewritten for training.
+NOTATIONS = 3
 LEAST_MARGIN = 2.0
 
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
+_NAMED_DOMAIN = re.compile(r"\s*(?:[A-Za-z0-9-]+\.)+[A-Za-z][A-Za-z0-9-]+[^\sA-Za-z0-9]*")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 # A match never starts within a run of digits, so looking behind only saves time.
 _IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
@@ -75,19 +78,30 @@ def pattern_spans(text: str) -> list[Span]:
 
 
 def open_runs(text: str, known: list[Span]) -> Iterator[list[tuple[int, int]]]:
-    """Runs of neighbouring tokens with a digit or an @ sign that no known span touches."""
+    """Runs of neighbouring tokens that no known span touches: with a digit or an @ sign, or beside one with an @ sign."""
     taken = sorted((a, b) for _, a, b in known)
     run: list[tuple[int, int]] = []
+    waiting, after_at = None, False  # a word that belongs to the run if an @ sign follows
     i = 0
     for m in _TOKEN.finditer(text):
         while i < len(taken) and taken[i][1] <= m.start():
             i += 1
         free = i == len(taken) or taken[i][0] >= m.end()
-        if free and any(c in "0123456789@" for c in m[0]):
+        at = free and "@" in m[0]
+        if waiting and at:
+            run.append(waiting)
+        elif waiting and run:
+            yield run
+            run = []
+        waiting = None
+        if free and (at or after_at or any(c in "0123456789" for c in m[0])):
             run.append(m.span())
+        elif free:
+            waiting = m.span()
         elif run:
             yield run
             run = []
+        after_at = at
     if run:
         yield run
 
@@ -104,7 +118,9 @@ def segment_features(segment: str, tokens: int) -> list[str]:
     if len(groups) == 4:
         out.append(f"octets {all(len(g) < 4 and int(g) <= 255 for g in groups)}")
     if "@" in segment:
-        out.append(f"domain {'.' in segment.rpartition('@')[2]}")
+        name, _, domain = segment.rpartition("@")
+        named = bool(_NAMED_DOMAIN.fullmatch(domain))
+        out += [f"domain {named}", f"address {named} {len(name.split())}"]
     return out
 
 
@@ -166,6 +182,26 @@ def rewritten(kind: str, value: str, rng: random.Random) -> str:
     return rng.choice([f"{name} @ {domain}", f"{name}@ {domain}", f"{name} @{domain}"])
 
 
+def examples_in_place(kind: str, value: str, before: str, after: str) -> Iterator[tuple[str, list[tuple[int, int]], set[tuple[int, int, str]]]]:
+    """A rewritten value between its neighbouring words, as the search would see it, with its true segment.
+
+    An address comes a second time without the dots of its domain, when it is none.
+    """
+    text, start = f"{before} {value} {after}", len(before) + 1
+    if pattern_spans(text):
+        return
+    for run in open_runs(text, []):
+        starts, ends = zip(*run)
+        if start in starts and start + len(value) in ends:
+            first, end = starts.index(start), ends.index(start + len(value)) + 1
+            if end - first <= MAX_TOKENS:
+                yield text, run, {(first, end, kind)}
+    if kind == "email":
+        name, _, domain = value.partition("@")
+        text = f"{before} {name}@{domain.replace('.', '')} {after}"
+        yield from ((text, run, set()) for run in open_runs(text, []))
+
+
 def fit_field(texts: list[str], seed: int = 3, epochs: int = 4) -> SegmentField:
     """Learn from the patterns' own matches, rewritten, and from the tokens that they left."""
     rng = random.Random(seed)
@@ -174,10 +210,9 @@ def fit_field(texts: list[str], seed: int = 3, epochs: int = 4) -> SegmentField:
         known = pattern_spans(text)
         examples += [(text, run, set()) for run in open_runs(text, known) if len(run) <= 4 * MAX_TOKENS]
         for kind, start, end in known:
-            value = rewritten(kind, text[start:end], rng)
-            run = [m.span() for m in _TOKEN.finditer(value)]
-            if len(run) <= MAX_TOKENS and not pattern_spans(value):
-                examples.append((value, run, {(0, len(run), kind)}))
+            before, after = text[:start].split()[-1:], text[end:].split()[:1]
+            for _ in range(NOTATIONS):
+                examples += examples_in_place(kind, rewritten(kind, text[start:end], rng), "".join(before), "".join(after))
     field = SegmentField()
     for epoch in range(epochs):
         rng.shuffle(examples)
@@ -194,7 +229,8 @@ def added_spans(text: str, known: list[Span], field: SegmentField) -> list[Span]
             if kind and score >= LEAST_MARGIN:
                 core = _TRIM.search(text, run[first][0], run[end - 1][1])
                 if core:
-                    found.append((kind, core.start(), core.end()))
+                    # Only a phone number begins with a sign or a bracket.
+                    found.append((kind, core.start() + (kind == "email" and core[0][0] in "+("), core.end()))
     return found
 
 

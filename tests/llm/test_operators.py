@@ -108,6 +108,18 @@ def test_personal_data_patterns_and_other_notations():
     assert personal_data.added_spans("version 3.1", [], field) == []
 
 
+def test_addresses_with_spaces_around_the_sign():
+    # Invented addresses.
+    field = personal_data.fit_field([f"please write to {n}.{d}@{d}.example.com about order {i}" for i in range(40)
+                                     for n, d in [(f"name{i}", "mail"), ("anna", f"host{i}")]])
+    for address in ("jane @ example.com", "jane@ example.com", "jane @example.com"):
+        text = f"you can ask {address} for it"
+        assert personal_data.added_spans(text, [], field) == [("email", 12, 12 + len(address))]
+    assert personal_data.added_spans("ask (jane @ example.com), please", [], field) == [("email", 5, 23)]
+    for text in ("see you @ noon today", "eggs @ 5.99 each", "thanks @anna for it"):
+        assert personal_data.added_spans(text, [], field) == []
+
+
 def test_maximal_segments_match_their_definition():
     rng = random.Random(4)
 
