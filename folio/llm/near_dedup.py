@@ -13,13 +13,18 @@ Jaccard similarity of their sets reaches the threshold, and linked documents for
 4. Within a band only the best connected member is compared with the others. What this leaves in
    separate groups is then compared across groups, so that no link between groups is lost while
    thousands of copies of one text never make all their pairs.
-5. Candidates whose estimated similarity is far below the threshold are dropped; all others are
-   confirmed on their full shingle sets. Only confirmed links leave the join.
+5. Candidates are confirmed on their full shingle sets, and only confirmed links leave the join. The
+   comparison with a centre first drops those whose estimated similarity is far below the threshold.
+   The comparison across groups, which has the last word, drops only what cannot reach it: for each of
+   1,024 ranges of hashes, a bit tells whether a set has an odd number there, and every unequal bit
+   is at least one shingle that only one of the sets has.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -39,8 +44,8 @@ SAME_BY_CHANCE = 1 / 3072
 #: Five standard deviations of an estimate from 128 registers at the threshold.
 ESTIMATE_SLACK = 0.19
 
-#: The same for an estimate from one bit of each register.
-BIT_SLACK = 0.29
+#: Ranges of hashes, as a power of two, for which a bit says whether a set has an odd number of them.
+PARITY_BITS = 10
 
 _BUCKET_EDGES = np.arange(REGISTERS, dtype=np.uint64) << np.uint64(57)
 #: For every bucket, the order in which it looks at the others when it is empty.
@@ -88,42 +93,46 @@ def _bands(values: np.ndarray) -> np.ndarray:
 
 
 def sketches(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
-    """``(doc_id, n_shingles, set_a, set_b, bands, bits)`` for every row of ``docs(doc_id, text)``.
+    """``(doc_id, n_shingles, set_a, set_b, bands)`` for every row of ``docs(doc_id, text)``.
 
     ``set_a`` and ``set_b`` name the set: equal sets have equal values. ``bands`` holds the
-    registers, four to a value, and ``bits`` the lowest bit of each, 64 to a value; both are null
-    for an empty set.
+    registers, four to a value; it is null for an empty set.
     """
     def work(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        sizes, names, bands, bits = [], [], [], []
+        sizes, names, bands = [], [], []
         for shingles in shingle_sets(batch.column(1), words):
             sizes.append(len(shingles))
             names.append((shingles.sum(dtype=np.uint64), mix(shingles).sum(dtype=np.uint64)))
-            values = registers(shingles) if len(shingles) else None
-            bands.append(None if values is None else _bands(values))
-            bits.append(None if values is None else np.packbits((values & np.uint64(1)).astype(bool)).view(np.int64))
+            bands.append(_bands(registers(shingles)) if len(shingles) else None)
         name = np.array(names, np.uint64).view(np.int64)
         yield pa.RecordBatch.from_arrays(
             [batch.column(0).cast(pa.int64()), pa.array(sizes, pa.int64()), pa.array(name[:, 0]), pa.array(name[:, 1]),
-             pa.array(bands, pa.list_(pa.int64())), pa.array(bits, pa.list_(pa.int64()))],
-            ["doc_id", "n_shingles", "set_a", "set_b", "bands", "bits"])
+             pa.array(bands, pa.list_(pa.int64()))],
+            ["doc_id", "n_shingles", "set_a", "set_b", "bands"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        map_batches(work), "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, bits array<long>")
+        map_batches(work), "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>")
+
+
+def _parities(shingles: np.ndarray) -> np.ndarray:
+    counts = np.bincount((shingles >> np.uint64(64 - PARITY_BITS)).astype(np.int64), minlength=1 << PARITY_BITS)
+    return np.packbits((counts & 1).astype(bool)).view(np.int64)
 
 
 def _sets(docs: DataFrame, words: int) -> DataFrame:
     def work(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        first, found, size = 0, [], 0
+        first, found, parities, size = 0, [], [], 0
         for i, shingles in enumerate(shingle_sets(batch.column(1), words)):
             found.append(shingles.view(np.int64))
+            parities.append(_parities(shingles))
             size += len(shingles)
             if size > 1 << 18 or i == batch.num_rows - 1:
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0)[first:i + 1].cast(pa.int64()), pa.array(found, pa.list_(pa.int64()))], ["doc_id", "shingles"])
-                first, found, size = i + 1, [], 0
+                    [batch.column(0)[first:i + 1].cast(pa.int64()), pa.array(found, pa.list_(pa.int64())), pa.array(parities, pa.list_(pa.int64()))],
+                    ["doc_id", "shingles", "parities"])
+                first, found, parities, size = i + 1, [], [], 0
 
-    return docs.select("doc_id", "text").mapInArrow(map_batches(work), "doc_id long, shingles array<long>")
+    return docs.select("doc_id", "text").mapInArrow(map_batches(work), "doc_id long, shingles array<long>, parities array<long>")
 
 
 def estimated_similarity(a: str, b: str) -> Column:
@@ -136,9 +145,9 @@ def estimated_similarity(a: str, b: str) -> Column:
 
 
 def _maybe_similar(one: str, two: str, percent: int) -> Column:
-    """Whether two ``bits`` columns allow the similarity: unequal registers agree in one bit half of the time."""
-    unequal = F.bit_count(F.col(one)[0].bitwiseXOR(F.col(two)[0])) + F.bit_count(F.col(one)[1].bitwiseXOR(F.col(two)[1]))
-    return 1 - 2 * unequal / REGISTERS >= percent / 100 - BIT_SLACK
+    """Whether two rows of sets can reach the similarity; never false for sets that do."""
+    unequal = reduce(add, [F.bit_count(F.col(f"{one}.parities")[i].bitwiseXOR(F.col(f"{two}.parities")[i])) for i in range((1 << PARITY_BITS) // 64)])
+    return (100 + percent) * unequal <= (100 - percent) * (F.size(f"{one}.shingles") + F.size(f"{two}.shingles"))
 
 
 def _similar(one: str, two: str, percent: int) -> Column:
@@ -175,7 +184,7 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
 
     # The full sets of all documents that share a band with another one.
     shared = buckets.select("doc_id").distinct()
-    full = kept(_sets(docs.select("doc_id", "text").join(shared, "doc_id"), words).join(reps.select("doc_id", "bands", "bits"), "doc_id"))
+    full = kept(_sets(docs.select("doc_id", "text").join(shared, "doc_id"), words).join(reps.select("doc_id", "bands"), "doc_id"))
     least = percent / 100 - ESTIMATE_SLACK
     links = kept(
         stars.join(full.select(F.col("doc_id").alias("a"), F.col("bands").alias("bands_a"), F.col("shingles").alias("set_a")), "a")
@@ -193,7 +202,7 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
     larger = F.greatest(F.size("one.shingles"), F.size("two.shingles"))
     more = kept(one.join(two, (F.col("one.band") == F.col("two.band")) & (F.col("one.value") == F.col("two.value"))
                          & (F.col("one.doc_id") < F.col("two.doc_id")) & (F.col("one.component") != F.col("two.component"))
-                         & (100 * smaller >= percent * larger) & _maybe_similar("one.bits", "two.bits", percent)
+                         & (100 * smaller >= percent * larger) & _maybe_similar("one", "two", percent)
                          & _similar("one.shingles", "two.shingles", percent))
                 .select(F.col("one.doc_id").alias("a"), F.col("two.doc_id").alias("b")).distinct())
 

@@ -60,6 +60,28 @@ def test_near_duplicates_match_brute_force(docs, texts):
     assert near_dedup.drop_near_duplicates(docs).count() == len(set(group))
 
 
+def test_short_variants_of_one_text_keep_all_their_links(spark):
+    rng = random.Random(1)
+    for g in range(10):  # the last of these groups depends on links between very small sets
+        base, texts = [f"g{g}w{i}" for i in range(12)], []
+        for _ in range(300):
+            size = rng.randrange(7, 13)
+            first = rng.randrange(0, 13 - size)
+            words = base[first:first + size]
+            for _ in range(rng.randrange(3)):
+                words = [f"x{rng.randrange(6)}"] + words if rng.random() < 0.5 else words + [f"x{rng.randrange(6)}"]
+            texts.append(" ".join(words))
+    sets = [{tuple(t.split()[i:i + 5]) for i in range(len(t.split()) - 4)} for t in texts]
+    group = list(range(len(sets)))
+    for i in range(len(sets)):
+        for j in range(i):
+            if group[i] != group[j] and 100 * len(sets[i] & sets[j]) >= 75 * len(sets[i] | sets[j]):
+                old, new = max(group[i], group[j]), min(group[i], group[j])
+                group = [new if g == old else g for g in group]
+    rows = near_dedup.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["component_id"] for r in rows} == dict(enumerate(group))
+
+
 def test_components_join_a_long_chain(spark):
     rows = components(spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101), (5, 5)], "a long, b long")).collect()
     assert {r["node"]: r["component"] for r in rows} == {i: 0 for i in range(61)} | {100: 100, 101: 100}
