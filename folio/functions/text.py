@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 # The six whitespace characters: space, tab, LF, VT (U+000B), FF and CR.
 WHITESPACE_CLASS = r"[ \t\n\x0B\f\r]"
 _NOT_KEPT = r"[^A-Za-z \t\n\x0B\f\r]+"
-_TRAILING_WHITESPACE = WHITESPACE_CLASS + r"+\z"
+_WHITESPACE = " \t\n\x0B\f\r"
 
 # Header label and year patterns. The label is matched without regard to ASCII case and
 # anywhere in the text; the author is the rest of the line after any whitespace.
@@ -30,7 +30,8 @@ AUTHOR_PATTERN = r"(?i)author:\s*(.*)"
 UNKNOWN_AUTHOR = "Unknown"
 # A year is four ASCII digits starting with 18, 19 or 20, at the earliest position.
 YEAR_PATTERN = r"((?:18|19|20)[0-9]{2})"
-_EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+$"
+# Characters at or below U+0020, which are trimmed from author names.
+_EDGE_CONTROL = "".join(map(chr, range(33)))
 
 def empty_strings() -> Column:
     """An empty ``array<string>`` literal."""
@@ -54,7 +55,7 @@ def tokenize(clean: Column | str, keep_empty: bool = True) -> Column:
     ``keep_empty=False`` the empty tokens are removed as well.
     """
     c = _col(clean)
-    trimmed = F.regexp_replace(c, _TRAILING_WHITESPACE, "")
+    trimmed = F.rtrim(c, F.lit(_WHITESPACE))
     tokens = (
         F.when(c.isNull(), empty_strings())
         .when(trimmed == "", F.when(c == "", F.array(F.lit(""))).otherwise(empty_strings()))
@@ -95,7 +96,7 @@ def extract_author(text: Column | str) -> Column:
     t = _col(text)
     found = F.regexp_like(t, F.lit(AUTHOR_LABEL))
     captured = F.regexp_extract(t, AUTHOR_PATTERN, 1)
-    trimmed = F.regexp_replace(captured, _EDGE_CONTROL, "")
+    trimmed = F.trim(captured, F.lit(_EDGE_CONTROL))
     return F.when(found, trimmed).otherwise(F.lit(UNKNOWN_AUTHOR))
 
 

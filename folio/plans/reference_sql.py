@@ -399,6 +399,12 @@ SELECT feed_file, rank, archive_file, cosine FROM (
          archive_file, cosine FROM fcos)
 WHERE rank <= 5"""
 
+TOPICAL_INFLUENCE_NETWORK_SQL = _BOOK_VECTORS.rstrip() + "," + _META + """
+SELECT a.author AS author1, b.author AS author2, count(*)::BIGINT AS book_pairs, max(cosine) AS max_cosine
+FROM cos JOIN ay a ON a.file_name = file_a JOIN ay b ON b.file_name = file_b
+WHERE a.author <> b.author AND b.year BETWEEN a.year AND a.year + 5 AND round(cosine, 6) >= 0.8
+GROUP BY ALL"""
+
 
 def all_reference_sql() -> dict[str, str]:
     """Every reference query, keyed by the job it describes."""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folio.functions.text import base_name
-from folio.operators import features, similarity
+from folio.operators import features, metadata, similarity, similarity_join
 from folio.operators.ranking import rounded_desc, top_k
 from folio.plans import common
 from folio.sources.tables import read_table
@@ -82,12 +82,18 @@ def all_pairs_cosine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_pairs_above_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ordered pairs with cosine (rounded to six decimals) of at least 0.8."""
-    return similarity.pairs_above(_parts(spark, data_dir), 0.8)
+    return similarity_join.pairs_above(_parts(spark, data_dir), 0.8)
 
 
 def top_similar_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most similar ordered pairs."""
-    return similarity.top_pairs(_parts(spark, data_dir), 10)
+    return similarity_join.top_pairs(_parts(spark, data_dir), 10)
+
+
+def topical_influence_network(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Author pairs linked by books alike in content (cosine of at least 0.8), the second released 0 to 5 years after the first."""
+    dated = metadata.author_years(metadata.current_metadata(read_table(spark, data_dir, "book_files")))
+    return similarity_join.topical_edges(_parts(spark, data_dir), dated)
 
 
 def similar_to_book(spark: SparkSession, data_dir: str, target: str = "10.txt") -> DataFrame:

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from folio.operators import features, similarity, tokens
+from folio.operators import features, similarity, similarity_join, tokens
 
 # A made-up five-book corpus.
 BOOKS = [
@@ -115,7 +115,7 @@ def test_blocked_pairs_equal_brute_force(spark):
             assert (got[k] is None) == (v is None)
             if v is not None:
                 assert got[k] == pytest.approx(v, abs=1e-9)
-        above = {(r[0], r[1]) for r in similarity.pairs_above(parts, 0.5, block_rows=block_rows).collect()}
+        above = {(r[0], r[1]) for r in similarity_join.SimilarityJoin(parts, block_rows=block_rows).pairs(0.5).collect()}
         assert above == {k for k, v in want.items() if v is not None and round(v, 6) >= 0.5}
 
 
@@ -168,7 +168,7 @@ def test_lsh_pairs_are_exact_and_nearly_complete(spark):
         rows.append((f"{i}.txt", idx, [float(v[j]) for j in idx]))
     df = spark.createDataFrame(rows, "file_name string, indices array<int>, values array<double>")
     parts = df.withColumn("norm", F.sqrt(F.aggregate("values", F.lit(0.0), lambda a, x: a + x * x)))
-    exact = {(r[0], r[1]): r[2] for r in similarity.pairs_above(parts, 0.8).collect()}
+    exact = {(r[0], r[1]): r[2] for r in similarity_join.pairs_above(parts, 0.8).collect()}
     approx = {(r[0], r[1]): r[2] for r in similarity.lsh_pairs_above(parts, 0.8, num_features=50).collect()}
     assert set(approx) <= set(exact)
     assert len(approx) >= 0.9 * len(exact)

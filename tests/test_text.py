@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from folio.functions.text import base_name, clean_text, extract_author, extract_year, ngrams, tokenize
 
@@ -94,3 +95,11 @@ def test_blank_stop_words_leave_empty_tokens(spark):
     stops = stop_word_set(spark.createDataFrame([("The ",), (" ",), ("",), (None,)], "word string"))
     books = spark.createDataFrame([(["the", "", "cat"],)], "words array<string>")
     assert remove_stop_words(books, stops).first()["filtered"] == ["", "cat"]
+
+
+def test_long_white_space_takes_linear_time(spark):
+    text = F.concat(F.lit("author: A"), F.repeat(F.lit(" "), F.col("n")), F.lit("b"), F.repeat(F.lit("\n "), F.col("n")))
+    df = spark.createDataFrame([(1_000_000,)], "n int").select(text.alias("t"))
+    row = df.select(F.size(tokenize("t")).alias("n"), F.size(F.filter(tokenize("t"), lambda w: w != "")).alias("words"),
+                    F.length(extract_author("t")).alias("author")).first()
+    assert (row["n"], row["words"], row["author"]) == (1_000_002, 3, 1_000_002)
