@@ -10,21 +10,41 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from folio.session import stored
+
 BOOK_COLUMNS = ["file_name", "text", "modified_at", "file_size"]
 
 
+def _row_name(book_files: DataFrame) -> list[Column] | None:
+    """Columns that name a row of a table in Parquet files; None for other tables."""
+    place = [F.xxhash64("_metadata.file_path").alias("file_of_row"), F.col("_metadata.row_index").alias("row_of_file")]
+    try:
+        return place if book_files.select(*place).columns and not book_files.isStreaming else None
+    except AnalysisException:
+        return None
+
+
 def latest_versions(book_files: DataFrame) -> DataFrame:
     """The latest listing of every file, whatever its text.
 
-    ``max_by`` is aggregated partially before the shuffle, so repeated listings of a file
-    collapse on the map side and only one row per file and partition crosses the network.
+    Few listings are ever replaced or repeated. In tables read from Parquet they are found from the
+    narrow columns and taken out by the names of their rows, so that no text is shuffled as long as
+    their list is small enough to broadcast. In other tables the latest listing is an aggregation.
     """
-    v = F.max_by(F.struct("text", "modified_at", "file_size"), "modified_at")
-    return (book_files.groupBy("file_name").agg(v.alias("v"))
-            .select("file_name", "v.text", "v.modified_at", "v.file_size"))
+    name = _row_name(book_files)
+    if name is None:
+        v = F.max_by(F.struct("text", "modified_at", "file_size"), "modified_at")
+        return (book_files.groupBy("file_name").agg(v.alias("v"))
+                .select("file_name", "v.text", "v.modified_at", "v.file_size"))
+    versions = Window.partitionBy("file_name").orderBy(F.desc("modified_at"), "file_of_row", "row_of_file")
+    replaced = (book_files.select("file_name", "modified_at", *name).withColumn("version", F.row_number().over(versions))
+                .where("version > 1").select("file_of_row", "row_of_file"))
+    return (book_files.select(*BOOK_COLUMNS, *name)
+            .join(stored(replaced, "replaced-listings"), ["file_of_row", "row_of_file"], "left_anti").select("file_name", "text", "modified_at", "file_size"))
 
 
 def current_books(book_files: DataFrame) -> DataFrame:

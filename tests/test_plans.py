@@ -59,3 +59,13 @@ def test_metadata_jobs_shuffle_no_texts(spark, job):
 def test_network_figures_pair_no_authors(spark, job):
     plan = _plan(job(spark, os.path.join(data_root(), "sf0.001")))
     assert "author1" not in plan and "author2" not in plan
+
+
+@pytest.mark.parametrize("job", [corpus.current_books, corpus.clean_corpus, corpus.filtered_tokens, corpus.corpus_word_frequency,
+                                 corpus.corpus_bigram_frequency, corpus.book_word_frequency, vectors.hashed_term_frequency])
+def test_choosing_current_versions_shuffles_no_texts(spark, job):
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        job(spark, os.path.join(data_root(), "sf0.001")).explain("formatted")
+    exchanges = [part for part in buf.getvalue().split("\n\n") if "Exchange" in part.partition("\n")[0]]
+    assert exchanges and not any("text#" in part for part in exchanges)
