@@ -2,12 +2,13 @@
 
 The mix is as large as the corpus. It is dealt out in equal blocks of words: each block goes to the
 source with the highest quotient of its target and the odd number after twice its blocks. A
-source's documents are spread over shards of about equal size by a seeded hash, and every shard
-gives its share of the source's blocks, rounded by the same rule. Within a shard, documents lie end to end in seeded order; the mix takes whole passes over the shard, and
-then blocks from its beginning.
+source's documents are spread over shards of about equal size by a seeded hash, and the source's
+blocks are apportioned among its shards by the same rule. Within a shard, documents lie end to end in
+seeded order; the mix takes whole passes over the shard, and then blocks from its beginning.
 
-The driver sees one row for each source. Documents move as a few numbers each, and no task holds
-more than a shard, however large a source is.
+So a row for each shard describes the whole mix: the number of passes, and the document within which
+the last one ends. Texts look up their shard's row and need not be shuffled while those rows, one for
+a million words, are small enough to broadcast. The driver sees one row for each source.
 """
 
 from __future__ import annotations
@@ -15,7 +16,8 @@ from __future__ import annotations
 import heapq
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from folio.llm.links import kept, written
@@ -59,6 +61,47 @@ def sainte_lague(votes: Sequence[float], seats: int) -> list[int]:
     return given
 
 
+def _place(seed: int) -> tuple[Column, Column]:
+    """A document's shard, given the number of ``shards``, and its place in the shard's order."""
+    return F.pmod(F.xxhash64("doc_id", F.lit(seed + 1)), F.col("shards")).alias("shard"), F.xxhash64("doc_id", F.lit(seed)).alias("place")
+
+
+def _word_count(text: str) -> Column:
+    return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
+
+
+def _dealt(docs: DataFrame, weights: Sequence[float], most: int, block_words: int, shard_words: int, seed: int) -> tuple[DataFrame, DataFrame]:
+    """Sources with their targets and numbers of shards, and documents with what the mix takes from them.
+
+    A document has the whole ``passes`` over its shard, the ``rest`` of words that the last one takes from it, and in
+    ``start`` the words that lie before the document.
+    """
+    sizes = kept(docs.select("doc_id", "source", _word_count("text").alias("size")))
+    totals = {r["source"]: r["words"] for r in sizes.groupBy("source").agg(F.sum("size").alias("words")).collect()}
+    names = sorted(totals, key=lambda s: (s is None, s or ""))
+    words = [totals[s] for s in names]
+    targets = capped_targets(words, [float(weights[i % len(weights)]) for i in range(len(names))], most)
+    blocks = sainte_lague(targets, round(sum(words) / block_words))
+    plan = docs.sparkSession.createDataFrame(
+        [(s, w, t, b, max(1, w // shard_words)) for s, w, t, b in zip(names, words, targets, blocks)],
+        "name string, source_size long, target double, blocks long, shards long")
+
+    def apportioned(shards: pa.Table) -> pa.Table:
+        shards = shards.sort_by("shard")
+        words = shards["words"].to_pylist()
+        quotas = [min(g * block_words, most * w) for g, w in zip(sainte_lague(words, shards["blocks"][0].as_py()), words)]
+        return pa.table({"of": shards["name"], "shard": shards["shard"], "words": shards["words"], "quota": pa.array(quotas, pa.int64())})
+
+    dealt = sizes.join(plan, F.col("source").eqNullSafe(F.col("name"))).select("*", *_place(seed))
+    quotas = (dealt.groupBy("name", "shard", "blocks").agg(F.sum("size").alias("words")).groupBy("name")
+              .applyInArrow(apportioned, "of string, shard long, words long, quota long"))
+    before = F.sum("size").over(Window.partitionBy("source", "shard").orderBy("place", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1))
+    dealt = dealt.withColumn("start", F.coalesce(before, F.lit(0)))
+    passes = F.when(F.col("words") > 0, F.floor(F.col("quota") / F.col("words"))).otherwise(0).cast("long")
+    quotas = quotas.select("of", F.col("shard").alias("of_shard"), passes.alias("passes"), (F.col("quota") - passes * F.col("words")).alias("rest"))
+    return plan, dealt.join(quotas, F.col("name").eqNullSafe(F.col("of")) & (F.col("shard") == F.col("of_shard")))
+
+
 def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most: int = MAX_REPEATS, block_words: int = BLOCK_WORDS,
                 shard_words: int = SHARD_WORDS, seed: int = 17) -> DataFrame:
     """How many words a mix takes from each of ``docs(doc_id, text, source)``.
@@ -71,44 +114,36 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most: int =
     A null text has no words, and nothing is taken from it. Repeated rows count each for itself. The
     same input gives the same mix. Other columns of ``docs`` are ignored.
     """
-    sizes = kept(docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")))
-    totals = {r["source"]: r["words"] for r in sizes.groupBy("source").agg(F.sum("size").alias("words")).collect()}
-    names = sorted(totals, key=lambda s: (s is None, s or ""))
-    words = [totals[s] for s in names]
-    targets = capped_targets(words, [float(weights[i % len(weights)]) for i in range(len(names))], most)
-    blocks = sainte_lague(targets, round(sum(words) / block_words))
-    plan = docs.sparkSession.createDataFrame(
-        [(s, w, t, b * block_words / max(w, 1), max(1, w // shard_words)) for s, w, t, b in zip(names, words, targets, blocks)],
-        "name string, source_size long, target double, rate double, shards long")
-
-    key = F.xxhash64("doc_id", F.lit(seed))
-    dealt = (sizes.join(plan, F.col("source").eqNullSafe(F.col("name")))
-             .withColumn("shard", F.pmod(F.xxhash64("doc_id", F.lit(seed + 1)), F.col("shards"))))
-    shard = Window.partitionBy("source", "shard")
-    before = F.sum("size").over(shard.orderBy(key, "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1))
-    dealt = dealt.withColumns({"start": F.coalesce(before, F.lit(0)), "words": F.sum("size").over(shard)})
-    quota = F.least((F.round(F.col("words") * F.col("rate") / block_words) * block_words).cast("long"), most * F.col("words"))
-    passes = F.when(F.col("words") > 0, F.floor(quota / F.col("words"))).otherwise(0)
-    last = F.greatest(F.least(quota - passes * F.col("words") - F.col("start"), F.col("size")), F.lit(0))
-    return dealt.select("doc_id", "source", "size", "source_size", "target", (passes * F.col("size") + last).cast("long").alias("taken"))
-
-
-def mixed_documents(docs: DataFrame) -> DataFrame:
+    _, dealt = _dealt(docs, weights, most, block_words, shard_words, seed)
+    last = F.greatest(F.least(F.col("rest") - F.col("start"), F.col("size")), F.lit(0))
+    return dealt.select("doc_id", "source", "size", "source_size", "target", (F.col("passes") * F.col("size") + last).cast("long").alias("taken"))
+
+
+def mixed_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most: int = MAX_REPEATS, block_words: int = BLOCK_WORDS,
+                    shard_words: int = SHARD_WORDS, seed: int = 17) -> DataFrame:
     """The documents of the mix: a row for every pass over a document, numbered from 1 in ``copy``.
 
     The last pass over a shard ends within a document, which then comes with its first words only. Columns are
     those of ``docs`` and ``copy``, which replaces a column of that name; ``n_chars`` follows the text.
-    Rows that share an id are repeated alike; rows with a null id are left out, as nothing names them in the mix.
+    Rows that share an id, or have none, are treated alike where the last pass ends.
     """
-    mix = mix_sources(docs).where("doc_id is not null").groupBy("doc_id").agg(
-        F.max("size").alias("size"), F.max("taken").alias("taken")).where("taken > 0")
-    page = docs.select("doc_id", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("page"))
-    passes = page.join(written(mix, "mix"), "doc_id").select(
-        "page", "size", "taken", F.explode(F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")).cast("int"))).alias("copy"))
-    words = F.least(F.col("taken") - (F.col("copy") - 1) * F.col("size"), F.col("size")).cast("int")
-    # A piece is a word with the separators behind it; separators before the first word belong to that word.
-    pieces = F.split("page.text", r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])(?<!^[\x20\x09-\x0D]{1,99})")
-    text = F.when(words < F.col("size"), F.array_join(F.slice(pieces, F.lit(1), words), "")).otherwise(F.col("page.text"))
+    plan, dealt = _dealt(docs, weights, most, block_words, shard_words, seed)
+    ends = written(dealt.where("start <= rest and rest < start + size").select(
+        "of", "of_shard", "passes", F.col("place").alias("end_place"), F.col("doc_id").alias("end_id"), F.expr("rest - start").alias("end_words")), "mix")
+
+    page = docs.select("doc_id", "source", "text", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("page"))
+    page = page.join(written(plan.select("name", "shards"), "mix-sources"), F.col("source").eqNullSafe(F.col("name"))).select(
+        "doc_id", "name", "page", _word_count("text").alias("size"), *_place(seed)).where("size > 0")
+    page = page.join(ends, F.col("name").eqNullSafe(F.col("of")) & (F.col("shard") == F.col("of_shard")))
+    last = (F.when(F.col("doc_id").eqNullSafe(F.col("end_id")), F.least("end_words", "size"))
+            .when(F.struct("place", "doc_id") < F.struct("end_place", "end_id"), F.col("size")).otherwise(0))
+    copies = F.explode(F.sequence(F.lit(1), F.col("passes").cast("int") + 1)).alias("copy")
+    passes = page.select("page", "size", "passes", last.alias("last"), copies).where("copy <= passes or last > 0")
+    words = F.when(F.col("copy") <= F.col("passes"), F.col("size")).otherwise(F.col("last")).cast("int")
+    # A piece is a word with the separators behind it; separators before the first word are a piece of their own.
+    pieces = F.split("page.text", r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
+    led = F.regexp_like("page.text", F.lit(r"\A[\x20\x09-\x0D]")).cast("int")
+    text = F.when(words < F.col("size"), F.array_join(F.slice(pieces, F.lit(1), words + led), "")).otherwise(F.col("page.text"))
     passes = passes.select("page", "copy", text.alias("text"))
     new = {"text": F.col("text")}
     if "n_chars" in docs.columns:

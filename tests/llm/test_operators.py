@@ -252,6 +252,20 @@ def test_mix_reaches_its_targets(docs, texts):
     assert sum(r["n"] for r in mixed) == pytest.approx(sum(taken.values()), rel=0.01)
 
 
+def test_mixed_documents_hold_the_words_that_the_mix_takes(spark):
+    rng = random.Random(9)
+    rows = [(i, rng.choice(["", " " * 150, "\n\t"]) + "  ".join(prose(rng, rng.randrange(60))), rng.choice(["a", "b", "c", None])) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3)
+    taken = {r["doc_id"]: r["taken"] for r in mixing.mix_sources(docs, block_words=8, shard_words=700).collect()}
+    mixed = mixing.mixed_documents(docs, block_words=8, shard_words=700).collect()
+    found = dict.fromkeys(taken, 0)
+    for r in mixed:
+        found[r["doc_id"]] += len(r["text"].split())
+        assert rows[r["doc_id"]][1].startswith(r["text"])
+    assert found == taken
+    assert len({r["copy"] for r in mixed}) > 1
+
+
 def test_operators_take_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     for result in (near_dedup.near_duplicates(empty), repeated_passages.remove_repeated_passages(empty),
