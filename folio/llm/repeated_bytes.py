@@ -9,14 +9,14 @@ Suffixes of a whole corpus cannot be sorted in one place, and most of them need
    anchors at the same offset, so windows whose anchor occurs once in the corpus cannot repeat. Spark
    counts the anchors, about one for every 69 bytes.
 2. Neighbouring windows with the same anchor form a cell, the stretch of text that they cover. Cells
-   are grouped by their bytes: the inside of a shared passage gives equal cells, all of whose windows
+   are grouped by hashes: the inside of a shared passage gives equal cells, all of whose windows
    repeat, and thousands of copies come down to one row.
-3. Different cells with one anchor, as at the ends of shared passages, are dealt into packs of about
-   equal size. A pack's windows are sorted as suffixes: a mergesort whose comparisons find the common
-   part of two suffixes by bisection on prefix hashes. Equal windows then are neighbours, which
-   is confirmed on their bytes.
-4. Cells of an anchor with too many of them for one pack are sorted in pieces, and what a piece has
-   found meets the other pieces by two hashes of each distinct window.
+3. Different cells with one anchor, as at the ends of shared passages, are fetched from the texts, one
+   of each kind, and dealt into packs of about equal size. A pack's windows are sorted as suffixes: a
+   mergesort whose comparisons find the common part of two suffixes by bisection on prefix hashes. Equal
+   windows then are neighbours, which is confirmed on their bytes.
+4. An anchor with too many cells for one pack has them sorted in several packs, and what these
+   have found meets by two hashes of each distinct window.
 
 What goes back to a text are its unique anchors and unique windows; all other windows repeat.
 """
@@ -116,6 +116,10 @@ def _with_anchors(docs: DataFrame, window: int, anchor: int) -> DataFrame:
         map_batches(work), "doc_id long, doc long, text string, windows array<int>, anchors array<int>")
 
 
+#: A text with its anchors, and those that occur once in the corpus.
+_KNOWN = ("doc_id", "doc", "text", "windows", "anchors", "single")
+
+
 def _numbers(column: pa.Array, row: int) -> np.ndarray:
     """The list in one row as numbers; a null list is empty."""
     values = column[row].values
@@ -132,26 +136,34 @@ def _open_runs(batch: pa.RecordBatch, row: int, size: int, window: int) -> tuple
     return first[open_], np.append(first[1:], size - window + 1)[:len(first)][open_], anchor[open_]
 
 
-def _cells(known: DataFrame, window: int) -> DataFrame:
-    """``(cell, offset, doc, at)``: the text under each run of windows that may repeat, with the anchor's offset in it."""
+def _cells(known: DataFrame, window: int, anchor: int) -> DataFrame:
+    """``(anchor, cell, size, doc, at)``: hashes of the text under each run of windows that may repeat, and of its anchor.
+
+    If ``known`` has a list ``wanted`` of ``(at, repeated, large)``, these cells come with their bytes and flags instead.
+    """
+    chosen = "wanted" in known.columns
+
     def work(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        names, cells, offsets, docs, places, size = batch.column(1).to_numpy(), [], [], [], [], 0
+        names, rows, size = batch.column(1).to_numpy(), [], 0
         for row in range(batch.num_rows):
             text = memoryview(batch.column(2)[row].as_buffer())
-            for first, end, anchor in zip(*(x.tolist() for x in _open_runs(batch, row, len(text), window))):
-                cells.append(bytes(text[first:end - 1 + window]))
-                offsets.append(anchor - first)
-                docs.append(names[row])
-                places.append(first)
-                size += end - first + window
-            if size > _BLOCK or row == batch.num_rows - 1:
+            runs = zip(*(x.tolist() for x in _open_runs(batch, row, len(text), window)))
+            flags = {w["at"]: (w["repeated"], w["large"]) for w in batch.column(6)[row].as_py() or ()} if chosen else {}
+            for first, end, at in runs:
+                if not chosen or first in flags:
+                    rows.append((bytes(text[first:end - 1 + window]), at - first, names[row], first, *flags.get(first, (False, False))))
+                    size += end - first + window
+            if rows and (size > _BLOCK or row == batch.num_rows - 1):
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(cells, pa.binary()), pa.array(offsets, pa.int32()), pa.array(docs, pa.int64()), pa.array(places, pa.int32())],
-                    ["cell", "offset", "doc", "at"])
-                cells, offsets, docs, places, size = [], [], [], [], 0
+                    [pa.array(x, t) for x, t in zip(zip(*rows), (pa.binary(), pa.int32(), pa.int64(), pa.int32(), pa.bool_(), pa.bool_()))],
+                    ["bytes", "offset", "doc", "at", "repeated", "large"])
+                rows, size = [], 0
 
-    return known.select("doc_id", "doc", "text", "windows", "anchors", "single").mapInArrow(
-        map_batches(work), "cell binary, offset int, doc long, at int")
+    found = known.select(*_KNOWN, *["wanted"] * chosen).mapInArrow(
+        map_batches(work), "bytes binary, offset int, doc long, at int, repeated boolean, large boolean")
+    name = F.xxhash64(F.substring("bytes", F.col("offset") + 1, F.lit(anchor))).alias("anchor")
+    size = F.length("bytes").alias("size")
+    return found.select(name, "*", size) if chosen else found.select(name, F.xxhash64("bytes").alias("cell"), size, "doc", "at")
 
 
 class Suffixes:
@@ -246,30 +258,44 @@ class _SortedWindows:
 
 
 def _unique_in_pack(cells: pa.Table, window: int) -> pa.RecordBatch:
+    """Windows of a pack without equals. Of a large anchor, whose cells are in several packs, each distinct window with its names."""
     cells = cells.combine_chunks().to_batches()[0]
-    found = _SortedWindows(cells.column("cell"), cells.column("anchor").to_numpy(), cells.column("offset").to_numpy(), window)
-    once = ~cells.column("repeated").to_numpy(zero_copy_only=False)
-    unique = np.flatnonzero(~found.repeated & once[found.cell])
-    unique = unique[np.lexsort((found.place[unique], found.cell[unique]))]
-    cell, place = found.cell[unique], found.place[unique]
+    column = {name: cells.column(name).to_numpy(zero_copy_only=False) for name in ("anchor", "offset", "doc", "at", "repeated", "large")}
+    found = _SortedWindows(cells.column("bytes"), column["anchor"], column["offset"], window)
+    again = found.repeated | column["repeated"][found.cell]
+    large = column["large"][found.cell]
+
+    chosen = np.flatnonzero(~again & ~large)
+    chosen = chosen[np.lexsort((found.place[chosen], found.cell[chosen]))]
+    cell, place = found.cell[chosen], found.place[chosen]
     new = np.flatnonzero(np.append(True, (np.diff(cell) != 0) | (np.diff(place) != 1))[:len(cell)])
     last = np.append(new[1:], len(cell))[:len(new)] - 1
-    at = cells.column("at").to_numpy()[cell[new]]
-    return pa.RecordBatch.from_arrays(
-        [pa.array(cells.column("doc").to_numpy()[cell[new]]), pa.array((at + place[new]).astype(np.int32)), pa.array((at + place[last] + 1).astype(np.int32))],
-        ["doc", "first", "end"])
+    doc, first = column["doc"][cell[new]], column["at"][cell[new]] + place[new]
+
+    named = np.flatnonzero(found.first & large)
+    at, cell, values = found.at[named], found.cell[named], BYTE_VALUES[found.data]
+    own = column["at"][cell] + found.place[named]
+    parts = ((doc, span_hashes(values, at, at + window).view(np.int64)), (first, span_hashes(mix(values), at, at + window).view(np.int64)),
+             (doc, column["doc"][cell]), (first, own), (first + place[last] - place[new] + 1, own + 1), (np.zeros(len(new), bool), again[named]))
+    kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.bool_())
+    return pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)).cast(t) for x, t in zip(parts, kinds)], ["name_a", "name_b", "doc", "first", "end", "again"])
 
 
-def _unique_in_packs(cells: DataFrame, window: int, pack_bytes: int) -> DataFrame:
-    """Runs of unique windows ``(doc, first, end)``; cells come in the order of their anchors, and a pack ends between two anchors."""
+def _unique_windows(cells: DataFrame, window: int, pack_bytes: int) -> DataFrame:
+    """``(doc, first, end)``: runs of windows that occur once, among cells that share their anchor with different ones.
+
+    The cells of an anchor stand together, and a pack ends between two anchors, unless there are too many
+    cells for one pack: these are spread over the tasks.
+    """
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = None
         for batch in batches:
             rows = pa.Table.from_batches([batch])
             rows = rows if rest is None else pa.concat_tables([rest, rows])
             before = np.concatenate([[0], np.cumsum(rows["size"].to_numpy(), dtype=np.int64)])
+            anchor, large = rows["anchor"].to_numpy(), rows["large"].to_numpy()
             first = 0
-            for end in (np.flatnonzero(np.diff(rows["anchor"].to_numpy())) + 1).tolist():
+            for end in (np.flatnonzero((np.diff(anchor) != 0) | large[1:]) + 1).tolist():
                 if before[end] - before[first] >= pack_bytes:
                     yield _unique_in_pack(rows.slice(first, end - first), window)
                     first = end
@@ -277,41 +303,12 @@ def _unique_in_packs(cells: DataFrame, window: int, pack_bytes: int) -> DataFram
         if rest is not None and rest.num_rows:
             yield _unique_in_pack(rest, window)
 
-    return (cells.select("anchor", "cell", "offset", "doc", "at", "repeated", "size").repartition("anchor").sortWithinPartitions("anchor")
-            .mapInArrow(work, "doc long, first int, end int"))
-
-
-def _window_names(cells: DataFrame, window: int, pack_bytes: int) -> DataFrame:
-    """Two hashes for each distinct window of a batch of cells, with a place where it starts."""
-    def work(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        first, size = 0, 0
-        for row in range(batch.num_rows):
-            size += len(batch.column(1)[row].as_buffer())
-            if size < pack_bytes and row < batch.num_rows - 1:
-                continue
-            part, first, size = batch.slice(first, row + 1 - first), row + 1, 0
-            found = _SortedWindows(part.column(1), part.column(0).to_numpy(), part.column(2).to_numpy(), window)
-            at, cell, values = found.at[found.first], found.cell[found.first], BYTE_VALUES[found.data]
-            again = found.repeated[found.first] | part.column(5).to_numpy(zero_copy_only=False)[cell]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(span_hashes(values, at, at + window).view(np.int64)), pa.array(span_hashes(mix(values), at, at + window).view(np.int64)),
-                 pa.array(part.column(3).to_numpy()[cell]), pa.array((part.column(4).to_numpy()[cell] + found.place[found.first]).astype(np.int32)),
-                 pa.array(again)], ["name_a", "name_b", "doc", "first", "again"])
-
-    return cells.select("anchor", "cell", "offset", "doc", "at", "repeated").mapInArrow(
-        map_batches(work), "name_a long, name_b long, doc long, first int, again boolean")
-
-
-def _unique_windows(cells: DataFrame, window: int, pack_bytes: int) -> DataFrame:
-    """``(doc, first, end)``: runs of windows that occur once, among cells that share their anchor with different ones."""
-    anchors = (cells.groupBy("anchor").agg(F.count("*").alias("cells"), F.sum("size").alias("bytes"), F.min("repeated").alias("known"))
-               .where("cells > 1 and not known").select("anchor", "bytes"))
-    shared = cells.join(anchors, "anchor")
-    packed = _unique_in_packs(shared.where(F.col("bytes") <= pack_bytes), window, pack_bytes)
-    alone = (_window_names(shared.where(F.col("bytes") > pack_bytes), window, pack_bytes).groupBy("name_a", "name_b")
-             .agg(F.count("*").alias("places"), F.max("again").alias("again"), F.min("doc").alias("doc"), F.min("first").alias("first"))
-             .where("places = 1 and not again"))
-    return packed.union(alone.select("doc", "first", (F.col("first") + 1).cast("int").alias("end")))
+    spread = F.when(F.col("large"), F.col("doc")).otherwise(0)
+    return (cells.repartition("anchor", spread).sortWithinPartitions("anchor")
+            .mapInArrow(work, "name_a long, name_b long, doc long, first int, end int, again boolean")
+            .groupBy("name_a", "name_b").agg(F.count("*").alias("places"), F.max("again").alias("again"), F.min("doc").alias("doc"),
+                                             F.min("first").alias("first"), F.min("end").alias("end"))
+            .where("places = 1 and not again").select("doc", "first", "end"))
 
 
 def _without_repeats(known: DataFrame, window: int) -> DataFrame:
@@ -343,7 +340,7 @@ def _without_repeats(known: DataFrame, window: int) -> DataFrame:
              pa.array(spans, pa.list_(pa.struct([("first", pa.int32()), ("end", pa.int32())]))), pa.array(texts, pa.binary())],
             ["doc_id", "n_bytes", "n_removed", "removed", "rest"])
 
-    return known.select("doc_id", "doc", "text", "windows", "anchors", "single", "unique").mapInArrow(
+    return known.select(*_KNOWN, "unique").mapInArrow(
         map_batches(work), "doc_id long, n_bytes long, n_removed long, removed array<struct<first:int,end:int>>, rest binary")
 
 
@@ -365,11 +362,15 @@ def remove_repeated_bytes(docs: DataFrame, window: int = WINDOW_BYTES, anchor: i
               .where("doc = doc2 and at = at2")
               .groupBy("doc").agg(F.collect_list("at").alias("single")))
     known = _with_anchors(named, window, anchor).join(single, "doc", "left")
-    cells = (_cells(known, window).groupBy("cell", "offset")
-                    .agg(F.min("doc").alias("doc"), F.max("doc").alias("doc2"), F.min("at").alias("at"), F.max("at").alias("at2"))
-                    .select("cell", "offset", "doc", "at", F.expr("doc <> doc2 or at <> at2").alias("repeated"), F.length("cell").alias("size"),
-                            F.xxhash64(F.substring("cell", F.col("offset") + 1, F.lit(anchor))).alias("anchor")))
-    unique = _unique_windows(cells, window, pack_bytes).groupBy("doc").agg(F.collect_list(F.struct("first", "end")).alias("unique"))
+    cells = (_cells(known, window, anchor).groupBy("anchor", "cell", "size")
+             .agg(F.min("doc").alias("doc"), F.min_by("at", "doc").alias("at"),
+                  ((F.min("doc") != F.max("doc")) | (F.min("at") != F.max("at"))).alias("repeated")))
+    anchors = (cells.groupBy("anchor").agg(F.count("*").alias("cells"), F.sum("size").alias("bytes"), F.min("repeated").alias("known"))
+               .where("cells > 1 and not known").select("anchor", (F.col("bytes") > pack_bytes).alias("large")))
+    wanted = cells.join(anchors, "anchor").groupBy("doc").agg(F.collect_list(F.struct("at", "repeated", "large")).alias("wanted"))
+    # A left join keeps the plan of the texts as it is elsewhere, and Spark shuffles them once for all three uses.
+    unique = (_unique_windows(_cells(known.join(wanted, "doc", "left"), window, anchor), window, pack_bytes)
+              .groupBy("doc").agg(F.collect_list(F.struct("first", "end")).alias("unique")))
     return _without_repeats(known.join(unique, "doc", "left"), window)
 
 
