@@ -126,56 +126,86 @@ def _frequent(counts: list[DataFrame], slots, least: int) -> DataFrame:
     return together.groupBy("phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
 
 
-def _names(texts: DataFrame, since, longest: int) -> DataFrame:
-    """``(phrase, language, lang, text, cuts, inside)`` of the phrases of two words and more that may be frequent.
+def _second_slots(phrases: np.ndarray) -> np.ndarray:
+    return _slots(phrases >> np.uint64(SLOT_BITS))
 
-    ``cuts`` has the hashes of both parts for each place to cut, ``inside`` those of all shorter phrases of two words and more.
-    """
+
+def _names(texts: DataFrame, wanted, longest: int) -> DataFrame:
+    """``(phrase, language, text)`` of the phrases of two words and more that are in both of the wanted slots."""
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = np.zeros(0, np.uint64)
+        known, (one, two) = np.zeros(0, np.uint64), wanted.value
         for batch in batches:
             languages = batch.column(0).to_numpy().view(np.uint64)
-            for first, last, data, starts in text_blocks(batch.column(2)):
+            for first, last, data, starts in text_blocks(batch.column(1)):
                 found = _Phrases(data, starts, languages[first:last], longest)
-                raw, rows = data.tobytes().translate(_FOLD), []
-                signed = {n: hashes.view(np.int64) for n, hashes in found.hashes.items()}
+                raw, phrases, places, words = data.tobytes().translate(_FOLD), [], [], []
                 for n in range(2, longest + 1):
-                    at = np.flatnonzero(found.whole[n] & (since.value[_slots(found.hashes[n])] > 0))
-                    new, index = np.unique(found.hashes[n][at], return_index=True)
+                    hashes = found.hashes[n]
+                    at = np.flatnonzero(found.whole[n] & one[_slots(hashes)])
+                    at = at[two[_second_slots(hashes[at])]]
+                    new, index = np.unique(hashes[at], return_index=True)
                     fresh = ~np.isin(new, known)
                     known = np.union1d(known, new[fresh])
-                    for i in at[index[fresh]].tolist():
-                        rows.append((
-                            int(signed[n][i]), first + int(found.text[i]),
-                            b" ".join(raw[a:b] for a, b in zip(found.begin[i:i + n].tolist(), found.end[i:i + n].tolist())),
-                            [{"head": int(signed[k][i]), "tail": int(signed[n - k][i + k])} for k in range(1, n)],
-                            [int(h) for k in range(2, n) for h in signed[k][i:i + n - k + 1]]))
-                if rows:
-                    phrase, text, words, cuts, inside = zip(*rows)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(phrase, pa.int64()), batch.column(1).take(pa.array(text)), pa.array(words, pa.binary()).cast(pa.string()),
-                         pa.array(cuts, pa.list_(pa.struct([("head", pa.int64()), ("tail", pa.int64())]))), pa.array(inside, pa.list_(pa.int64()))],
-                        ["phrase", "lang", "text", "cuts", "inside"])
-
-    return (texts.select("language", "lang", "text")
-            .mapInArrow(work, "phrase long, lang string, text string, cuts array<struct<head:long,tail:long>>, inside array<long>")
-            .dropDuplicates(["phrase"]))
+                    phrases.append(new[fresh])
+                    places.append(at[index[fresh]])
+                    words += [b" ".join(raw[a:b] for a, b in zip(found.begin[i:i + n].tolist(), found.end[i:i + n].tolist())) for i in places[-1].tolist()]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate(phrases).view(np.int64)), pa.array(languages[first:last][found.text[np.concatenate(places)]].view(np.int64)),
+                     pa.array(words, pa.binary()).cast(pa.string())], ["phrase", "language", "text"])
+
+    return texts.select("language", "text").mapInArrow(work, "phrase long, language long, text string").dropDuplicates(["phrase"])
+
+
+def _named(texts: DataFrame, totals: DataFrame, longest: int) -> DataFrame:
+    """``totals`` with the language and the words of each phrase of two words and more.
+
+    Most phrases are found in a sixteenth of the texts; the others are looked for in the rest.
+    """
+    spark = texts.sparkSession
+    left, named = totals, []
+    for part in (F.col("part") == 0, F.col("part") > 0):
+        second = left.select(F.shiftrightunsigned("phrase", SLOT_BITS).alias("phrase"))
+        wanted = spark.sparkContext.broadcast((_filled_slots(left), _filled_slots(second)))
+        named.append(written(_names(texts.where(part), wanted, longest).join(left, "phrase"), "phrase-names"))
+        wanted.destroy()
+        left = left.join(named[-1], "phrase", "left_anti")
+    return named[0].union(named[1])
+
+
+def _with_parts(phrases: DataFrame, longest: int) -> DataFrame:
+    """Add ``cuts``, the hashes of both parts for each place to cut a phrase, and ``inside``, those of all shorter phrases of two words and more."""
+    def work(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        languages = batch.column(1).to_numpy().view(np.uint64)
+        for first, last, data, starts in text_blocks(batch.column(2)):
+            found = _Phrases(data, starts, languages[first:last], longest)
+            hashes = {n: h.view(np.int64).tolist() for n, h in found.hashes.items()}
+            begin = np.searchsorted(found.text, np.arange(last - first + 1)).tolist()
+            spans = [(i, end - i) for i, end in zip(begin, begin[1:])]
+            cuts = [[{"head": hashes[k][i], "tail": hashes[n - k][i + k]} for k in range(1, n)] for i, n in spans]
+            inside = [[h for k in range(2, n) for h in hashes[k][i:i + n - k + 1]] for i, n in spans]
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(i)[first:last] for i in range(4)), pa.array(cuts, pa.list_(pa.struct([("head", pa.int64()), ("tail", pa.int64())]))),
+                 pa.array(inside, pa.list_(pa.int64()))], ["phrase", "language", "text", "n", "cuts", "inside"])
+
+    return phrases.select("phrase", "language", "text", "n").mapInArrow(
+        map_batches(work), "phrase long, language long, text string, n long, cuts array<struct<head:long,tail:long>>, inside array<long>")
 
 
 def count_phrases(docs: DataFrame, min_count: int = MIN_COUNT, longest: int = MAX_WORDS, shards: int = SHARDS) -> tuple[DataFrame, DataFrame]:
     """Frequent phrases of ``docs(text, lang)`` and all frequent counts.
 
-    The first table has ``phrase, lang, text, cuts, inside, n`` for every phrase of 2 to ``longest`` words with
+    The first table has ``phrase, language, text, n, cuts, inside`` for every phrase of 2 to ``longest`` words with
     ``min_count`` occurrences in its language; the second ``phrase, n`` for these, for single words and for the
-    languages themselves, whose count is that of their words.
+    languages themselves, whose count is that of their words. Languages are named by their hash.
     """
     spark = docs.sparkSession
     lang = F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE))
     path = fresh_dir(spark, "phrase-shards")
-    (docs.select(F.xxhash64(lang).alias("language"), lang.alias("lang"), F.coalesce("text", F.lit("")).alias("text"),
-                 F.pmod(F.monotonically_increasing_id(), F.lit(shards)).cast("int").alias("shard"))
+    row = F.monotonically_increasing_id()
+    (docs.select(F.xxhash64(lang).alias("language"), F.coalesce("text", F.lit("")).alias("text"), F.pmod(row, F.lit(shards)).cast("int").alias("shard"),
+                 F.pmod(F.floor(row / shards), F.lit(16)).cast("int").alias("part"))
      .write.partitionBy("shard").parquet(path))
-    texts = spark.read.schema("language long, lang string, text string, shard int").parquet(path)
+    texts = spark.read.schema("language long, text string, part int, shard int").parquet(path)
 
     # A phrase with min_count occurrences has its share of them in some shard.
     share = -(-min_count // shards)
@@ -195,7 +225,8 @@ def count_phrases(docs: DataFrame, min_count: int = MIN_COUNT, longest: int = MA
             end = min(step + shards - 1, longest * shards)
     known = spark.sparkContext.broadcast(since)
     totals = written(_frequent(counts, known, min_count), "phrase-totals")
-    return written(_names(texts, known, longest).join(totals, "phrase"), "phrases"), totals
+    known.destroy()
+    return written(_with_parts(_named(texts, totals, longest), longest), "phrases"), totals
 
 
 def collocations(docs: DataFrame, min_count: int = MIN_COUNT, longest: int = MAX_WORDS, best: int = BEST, shards: int = SHARDS) -> DataFrame:
@@ -218,14 +249,15 @@ def collocations(docs: DataFrame, min_count: int = MIN_COUNT, longest: int = MAX
 
     around = phrases.select(F.explode("inside").alias("phrase"), "n").groupBy("phrase").agg(F.max("n").alias("around"))
     free = (phrases.join(around, "phrase", "left").where(F.coalesce(100 * F.col("around") < ABSORBED_PERCENT * F.col("n"), F.lit(True)))
-            .select("phrase", "lang", "text", F.col("n").alias("a"), F.posexplode("cuts").alias("k", "cut")))
+            .select("phrase", "language", "text", F.col("n").alias("a"), F.posexplode("cuts").alias("k", "cut")))
     score = F.expr(f"cast(cast({SCORE_SCALE} as decimal(10,0)) * cast(a as decimal(19,0)) div (l + r) as long)")
     scored = (free.select("*", "cut.*").join(counted("head", "l"), "head").join(counted("tail", "r"), "tail")
-              .groupBy("phrase", "lang", "text", "a").agg(F.min(F.struct(score.alias("score"), "k", "l", "r")).alias("cut"))
-              .select("lang", F.col("text").alias("phrase"), "a", "cut.l", "cut.r", "cut.score"))
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
+              .groupBy("phrase", "language", "text", "a").agg(F.min(F.struct(score.alias("score"), "k", "l", "r")).alias("cut"))
+              .select("language", F.col("text").alias("phrase"), "a", "cut.l", "cut.r", "cut.score"))
+    order = Window.partitionBy("language").orderBy(F.desc("score"), F.desc("a"), "phrase")
     ranked = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= best)
-    return (ranked.withColumn("language", F.xxhash64("lang")).join(counted("language", "n"), "language")
+    names = docs.select(F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE)).alias("lang")).distinct().withColumn("language", F.xxhash64("lang"))
+    return (ranked.join(names.join(counted("language", "n"), "language"), "language")
             .select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score"))
 
 
