@@ -29,12 +29,17 @@ def _known(meta: DataFrame):
     return (F.col("author") != F.lit(UNKNOWN_AUTHOR)) & (F.col("year") > 0)
 
 
+def with_author_and_year(meta: DataFrame) -> DataFrame:
+    """The rows with a known author and a year, all columns kept."""
+    return meta.where(_known(meta))
+
+
 def author_years(meta: DataFrame) -> DataFrame:
     """Books with a known author and a year: ``file_name, author, year``.
 
     The comparison with ``"Unknown"`` is exact, so ``"unknown"`` and the empty author stay.
     """
-    return meta.where(_known(meta)).select("file_name", "author", "year")
+    return with_author_and_year(meta).select("file_name", "author", "year")
 
 
 def metadata_rejects(meta: DataFrame) -> DataFrame:

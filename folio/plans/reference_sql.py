@@ -406,6 +406,50 @@ WHERE a.author <> b.author AND b.year BETWEEN a.year AND a.year + 5 AND round(co
 GROUP BY ALL"""
 
 
+# ---- vocabulary -----------------------------------------------------------------------
+
+BOOK_KEYWORDS_SQL = _BOOK_FILTERED.rstrip() + """,
+counts AS (
+  SELECT file_name, word, count(*)::BIGINT AS count FROM (SELECT file_name, unnest(filtered) AS word FROM filt)
+  WHERE length(word) >= 3 GROUP BY ALL),
+scored AS (
+  SELECT *, count * ln(((SELECT count(*) FROM books) + 1.0) / (doc_freq + 1.0)) AS score
+  FROM (SELECT *, count(*) OVER (PARTITION BY word) AS doc_freq FROM counts)),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY round(score, 6) DESC, word)::INT AS rank FROM scored)
+SELECT file_name, rank, word, count, doc_freq, score FROM ranked WHERE rank <= 20"""
+
+CORPUS_COLLOCATIONS_SQL = _BOOK_FILTERED.rstrip() + """,
+kept AS (SELECT list_filter(words, lambda w: w <> '') AS w FROM tok),
+pairs AS (
+  SELECT p.word1, p.word2, count(*)::BIGINT AS count
+  FROM (SELECT unnest(list_transform(range(1, len(w)), lambda i: {'word1': w[i], 'word2': w[i + 1]})) AS p FROM kept)
+  GROUP BY ALL),
+margins AS (
+  SELECT *, sum(count) OVER (PARTITION BY word1)::DOUBLE AS r, sum(count) OVER (PARTITION BY word2)::DOUBLE AS c,
+         sum(count) OVER ()::DOUBLE AS n FROM pairs),
+cells AS (
+  SELECT word1, word2, count, unnest([
+    {'o': count, 'e': r * c / n}, {'o': r - count, 'e': r * (n - c) / n},
+    {'o': c - count, 'e': (n - r) * c / n}, {'o': n - r - c + count, 'e': (n - r) * (n - c) / n}]) AS cell
+  FROM margins, stoplist
+  WHERE count >= 5 AND count * n > r * c AND length(word1) >= 3 AND length(word2) >= 3
+    AND NOT list_contains(l, word1) AND NOT list_contains(l, word2))
+SELECT word1, word2, count, 2 * sum(CASE WHEN cell.o > 0 THEN cell.o * ln(cell.o / cell.e) ELSE 0 END) AS score
+FROM cells GROUP BY ALL HAVING score >= 10.83"""
+
+VOCABULARY_INFLUENCE_SQL = _with(_BOOKS, _tokens("books"), _META).rstrip() + """,
+used AS (
+  SELECT DISTINCT author, year, word FROM (SELECT file_name, unnest(words) AS word FROM tok) JOIN ay USING (file_name)
+  WHERE length(word) >= 3),
+introduced AS (
+  SELECT word, min(author) AS author1 FROM used u
+  WHERE year = (SELECT min(year) FROM used v WHERE v.word = u.word)
+  GROUP BY word HAVING count(DISTINCT author) = 1)
+SELECT author1, author AS author2, count(DISTINCT word)::BIGINT AS words
+FROM used JOIN introduced USING (word) WHERE author <> author1 GROUP BY ALL"""
+
+
 def all_reference_sql() -> dict[str, str]:
     """Every reference query, keyed by the job it describes."""
     return {name[:-4].lower(): sql for name, sql in globals().items()
