@@ -40,8 +40,8 @@ def fit_idf(tf: DataFrame, input_col: str = "tf", output_col: str = "tfidf") ->
 
 
 def save_idf(model: IDFModel, path: str) -> str:
-    """Save fitted IDF weights (MLlib's model format) so later jobs can apply them."""
-    model.write().overwrite().save(path)
+    """Save fitted IDF weights (MLlib's model format) in a new folder, so that later jobs can apply them."""
+    model.save(path)
     return path
 
 

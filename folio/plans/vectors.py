@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from pyspark.ml.feature import IDFModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folio.functions.text import base_name
 from folio.operators import features, metadata, similarity, similarity_join
 from folio.operators.ranking import rounded_desc, top_k
-from folio.plans import common
+from folio.plans import common, models
+from folio.session import stored
 from folio.sources.tables import read_table
 
 
@@ -25,9 +27,20 @@ def hashed_term_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.tf_rows(features.hashed_tf(filt.select("file_name", "filtered")))
 
 
+def _fitted_on(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """The tables that the archive's IDF weights depend on."""
+    return [read_table(spark, data_dir, "book_files"), read_table(spark, data_dir, "stop_words")]
+
+
+def _fit_and_save(spark: SparkSession, data_dir: str) -> IDFModel:
+    model = common.archive_vectors(spark, data_dir).model
+    models.save(_fitted_on(spark, data_dir), model)
+    return model
+
+
 def fit_idf_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``bucket, doc_freq, idf`` of the model fitted on all current books."""
-    return features.idf_table(spark, common.archive_vectors(spark, data_dir).model)
+    """``bucket, doc_freq, idf`` of the model fitted on all current books, which is saved for later jobs."""
+    return features.idf_table(spark, _fit_and_save(spark, data_dir))
 
 
 def tfidf_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,19 +59,16 @@ def document_norms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _feed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feed vectors weighted by the archive's model, saved once and loaded back."""
-    from folio.session import fresh_dir
-
-    saved = features.save_idf(common.archive_vectors(spark, data_dir).model, fresh_dir(spark, "idf-model"))
-    model = features.load_idf(saved)
+    """Feed vectors weighted by the saved weights of the archive, which are fitted only if there are none for its present books."""
+    model = models.saved(_fitted_on(spark, data_dir)) or _fit_and_save(spark, data_dir)
     filt = common.filtered_of(spark, data_dir, common.feed_books(spark, data_dir))
     tf = features.hashed_tf(filt.select("file_name", "filtered"))
     return model.transform(tf).select("file_name", "tf", "tfidf")
 
 
 def apply_idf_model_to_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feed books weighted with the archive's IDF model, without refitting."""
-    return features.tfidf_rows(_feed_vectors(spark, data_dir))
+    """Feed books weighted with the archive's saved IDF weights; the vectors are written as a table."""
+    return stored(features.tfidf_rows(_feed_vectors(spark, data_dir)), "feed-vectors")
 
 
 def _ten_book_vectors(spark: SparkSession, data_dir: str) -> common.Vectors:
