@@ -19,12 +19,12 @@ the input is split into runs or ordered.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folio.operators import frequency
 from folio.plans import common, store
-from folio.session import ensure_checkpoint_dir
+from folio.session import ensure_checkpoint_dir, stored
 from folio.sources import archive
 
 LISTING_SCHEMA = "file_name string, text string, modified_at timestamp, file_size bigint, run bigint"
@@ -157,3 +157,16 @@ def time_increments(boundaries: list[str]) -> list[tuple[str, str]]:
     """Consecutive ``[start, end)`` ranges split at ``boundaries``, open at both ends."""
     bounds = ["0001-01-01", *boundaries, "9999-01-01"]
     return list(zip(bounds[:-1], bounds[1:]))
+
+
+def ingest_text_folder(spark: SparkSession, folder: str, root: str, name: Column | None = None) -> DataFrame:
+    """Load a folder of text files, add them to the corpus under ``root`` and return them as listings.
+
+    The listings have the columns of ``book_files``: ``file_name, text, file_size, modified_at``. A zero-byte file
+    has the empty text; it is among the listings and in the ``quarantine`` of the corpus, not among its books.
+    ``name`` gives the name of each file, if it isn't to be the full path that ``file_name`` has at first.
+    """
+    files = archive.load_text_files(spark, folder)
+    listings = stored(files if name is None else files.withColumn("file_name", name), "loaded-files")
+    ingest(spark, root, listings)
+    return listings

@@ -177,3 +177,15 @@ def test_feed_batch_replay_after_a_crash_during_commit(spark):
     feed_stream.fold_feed_batch(spark, root, rows, 0)
     assert_same_rows(spark_rows(feed_stream.word_counts_table(spark, root)), before)
     assert_same_rows(spark_rows(feed_stream.books_table(spark, root)), spark_rows(feed.feed_books(rows)))
+
+
+def test_ingested_folder_becomes_corpus_and_quarantine(spark, scratch, tmp_path):
+    (tmp_path / "a b.txt").write_bytes(b"Call me\r\n")
+    (tmp_path / "none.txt").write_bytes(b"")
+    root = f"{scratch}/from-folder"
+    for _ in range(2):
+        listings = jobs.ingest_text_folder(spark, str(tmp_path), root, F.substring_index("file_name", "/", -1))
+        assert sorted((r["file_name"], r["text"], r["file_size"]) for r in listings.collect()) == [("a b.txt", "Call me\r\n", 9), ("none.txt", "", 0)]
+        assert [r["file_name"] for r in jobs.corpus(spark, root).collect()] == ["a b.txt"]
+        assert [(r["file_name"], r["reason"]) for r in jobs.quarantine(spark, root).collect()] == [("none.txt", "empty")]
+    assert len(jobs.committed_runs(spark, root)) == 1

@@ -138,10 +138,10 @@ def test_answer_requests_equal_brute_force(spark):
     parts, rows = _random_parts(spark, 23)
     want = _brute_force(rows)
     names = [r[0] for r in rows]
-    # Made-up requests, including an empty target, an exact miss and a repeated row.
+    # Made-up requests, including an empty target, an exact miss, a repeated row and targets asked for again.
     reqs = [(1, "1.txt", 3, "contains"), (2, "1.txt", 2, "exact"), (3, "", None, None),
             (4, "nothing", 5, "contains"), (5, "copies/", 4, None), (5, "copies/", 4, None),
-            (6, "zero0.txt", 2, "exact")]
+            (6, "zero0.txt", 2, "exact"), (7, "1.txt", 9, "contains"), (8, "", 12, "contains"), (9, "1.txt", 1, None)]
     df = spark.createDataFrame(reqs, "request_id bigint, target string, k int, match_mode string")
     got = similarity.answer_requests(parts, df, block_rows=4).collect()
     by_req = {}
