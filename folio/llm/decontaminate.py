@@ -26,6 +26,7 @@ GRAM = 10
 EDIT_SHARE = 0.06
 BLOCK_CHARACTERS = 4_000_000
 TABLE_BITS = 22
+PIECE_PAIRS = 1 << 20
 
 #: The lower-case form of every character of the alphabets that have case, and a space for white space.
 _FOLD = np.array([ord(low) if len(low := chr(c).lower()) == 1 else c for c in range(0x2000)], np.uint32)
@@ -72,52 +73,70 @@ class BenchmarkIndex:
         low = np.searchsorted(self.grams, grams[at])
         count = np.searchsorted(self.grams, grams[at], "right") - low
         at, low, count = at[count > 0], low[count > 0], count[count > 0]
-        entry = np.repeat(low - np.concatenate([[0], np.cumsum(count)[:-1]]), count) + np.arange(count.sum())
-        at, item = np.repeat(at, count), self.item[entry]
-        text = np.searchsorted(starts, at, "right") - 1
-        step = self.edits[item] + 1
-        band = (at - self.place[entry] + len(points)) // step
-        rows = np.stack([np.tile(text, 2), np.tile(item, 2), np.concatenate([band, band - 1])], axis=1)
-        if not len(rows):
+        if not len(at):
             return
-        order = np.lexsort(rows.T[::-1])
-        rows = rows[order]
-        edge = np.flatnonzero(np.concatenate([[True], (np.diff(rows, axis=0) != 0).any(axis=1)]))
-        shared = np.diff(np.append(edge, len(rows)))
+        # A q-gram that is frequent on both sides has very many pairs of places, so they are counted in pieces.
+        piece = np.cumsum(count) // PIECE_PAIRS
+        cuts = np.flatnonzero(np.diff(piece, prepend=-1, append=piece[-1] + 1))
+        counted = [self._shared_by_band(at[i:j], low[i:j], count[i:j], starts, len(points)) for i, j in zip(cuts[:-1], cuts[1:])]
+        rows, shared = _summed(np.concatenate([c[0] for c in counted]), np.concatenate([c[1] for c in counted]))
         found: dict[tuple[int, int], int] = {}
-        for text, item, band in rows[edge[shared >= self.bound[rows[edge, 1]]]].tolist():
+        for text, item, band in rows[shared >= self.bound[rows[:, 1]]].tolist():
             step, size = int(self.edits[item]) + 1, len(self.items[item])
             start = band * step - len(points)
             if start < found.get((text, item), -len(points)):
                 continue  # the band before has found this copy
             first = max(int(starts[text]), start - step)
             region = points[first:min(int(starts[text + 1]), start + size + 3 * step)]
-            edits, end = _best_end(self.items[item], region, int(self.edits[item]))
+            edits, end = _best_end(self.items[item], region, start - step - first, 4 * step + 1, int(self.edits[item]))
             if edits <= self.edits[item]:
                 found[text, item] = first + end - size // 2
                 begin = max(0, end - size)
                 yield text, self.ids[item], first + begin - int(starts[text]), first + end - int(starts[text]), edits
 
 
-def _best_end(item: np.ndarray, region: np.ndarray, most: int) -> tuple[int, int]:
+    def _shared_by_band(self, at: np.ndarray, low: np.ndarray, count: np.ndarray, starts: np.ndarray,
+                        size: int) -> tuple[np.ndarray, np.ndarray]:
+        """``(text, item, band)`` and the number of shared q-grams, for q-grams at ``at`` with ``count`` entries from ``low``."""
+        entry = np.repeat(low - np.concatenate([[0], np.cumsum(count)[:-1]]), count) + np.arange(count.sum())
+        at, item = np.repeat(at, count), self.item[entry]
+        text = np.searchsorted(starts, at, "right") - 1
+        band = (at - self.place[entry] + size) // (self.edits[item] + 1)
+        rows = np.stack([np.tile(text, 2), np.tile(item, 2), np.concatenate([band, band - 1])], axis=1)
+        return _summed(rows, np.ones(len(rows), np.int64))
+
+
+def _summed(rows: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct rows, in order, with the sum of the counts of each."""
+    order = np.lexsort(rows.T[::-1])
+    rows = rows[order]
+    edge = np.flatnonzero(np.concatenate([[True], (np.diff(rows, axis=0) != 0).any(axis=1)]))
+    return rows[edge], np.add.reduceat(counts[order], edge)
+
+
+def _best_end(item: np.ndarray, region: np.ndarray, lowest: int, width: int, most: int) -> tuple[int, int]:
     """Fewest edits that turn ``item`` into some part of ``region``, and where that part ends.
 
-    An exact copy is found by searching. Otherwise rows of the edit table are built one by one; a row ends the
-    search when all of it is over ``most``.
+    An exact copy is found by searching. Otherwise the edit table is built row by row, but only on the ``width``
+    diagonals from ``lowest``, where character i of the item meets character i + diagonal of the region. A row
+    ends the search when all of it is over ``most``.
     """
     exact = region.tobytes().find(item.tobytes())
     if exact >= 0 and exact % 4 == 0:
         return 0, exact // 4 + len(item)
-    across = np.arange(len(region) + 1)
-    row = np.zeros(len(region) + 1, np.int64)
-    for i, character in enumerate(item, 1):
-        new = row + 1
-        new[1:] = np.minimum(new[1:], row[:-1] + (region != character))
-        new[0] = i
-        row = np.minimum.accumulate(new - across) + across
+    diagonals = np.arange(width)
+    # Beyond its ends the region has characters that match nothing, which costs as much as leaving out the item's.
+    around = np.full(len(item) + width, -1, np.int64)
+    known = region[max(lowest, 0):max(lowest + len(around), 0)]
+    around[max(-lowest, 0):max(-lowest, 0) + len(known)] = known
+    row = np.where(diagonals + lowest >= 0, 0, len(item) + 1)
+    for i, character in enumerate(item):
+        new = row + (around[i:i + width] != character)
+        new[:-1] = np.minimum(new[:-1], row[1:] + 1)
+        row = np.minimum.accumulate(new - diagonals) + diagonals
         if row.min() > most:
             return most + 1, 0
-    return int(row.min()), int(row.argmin())
+    return int(row.min()), min(len(item) + lowest + int(row.argmin()), len(region))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, edit_share: float = EDIT_SHARE,

@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from folio.llm.samples import drawn
 from folio.llm.textbytes import map_batches, text_blocks
 
 KINDS = ("email", "ip", "card", "phone")
@@ -238,8 +239,8 @@ def training_field(docs: DataFrame, most: int = MAX_TRAINING_TEXTS) -> SegmentFi
     """Fit a field on the surroundings of the first digit or @ sign of at most ``most`` texts."""
     first = F.regexp_instr("text", F.lit("[0-9@]"))
     sample = (docs.select(F.substring("text", F.greatest(first - 100, F.lit(1)), F.lit(600)).alias("text"), F.xxhash64("doc_id").alias("key"))
-              .where(first > 0).orderBy("key", "text").limit(most))
-    return fit_field([r["text"] for r in sample.collect()])
+              .where(first > 0))
+    return fit_field([r["text"] for r in drawn(sample, most, "key", "text").collect()])
 
 
 def find_personal_data(docs: DataFrame, field: SegmentField) -> DataFrame:
