@@ -58,9 +58,15 @@ class BenchmarkIndex:
         self.bound = np.maximum(size - GRAM + 1 - GRAM * self.edits, 1)
         grams = [_gram_hashes(x) for x in self.items]
         order = np.argsort(flat := np.concatenate(grams), kind="stable")
-        self.grams = flat[order]
-        self.item = np.repeat(np.arange(len(texts)), [len(g) for g in grams])[order]
-        self.place = np.concatenate([np.arange(len(g)) for g in grams])[order]
+        item = np.repeat(np.arange(len(texts)), [len(g) for g in grams])[order]
+        place = np.concatenate([np.arange(len(g)) for g in grams])[order]
+        # Places of one q-gram that are close together, as in a row of dashes, are one entry: the start of their stretch.
+        step = self.edits[item] + 1
+        entries = np.stack([flat[order].view(np.int64), item, place // step], axis=1)
+        first = np.flatnonzero(np.concatenate([[True], (np.diff(entries, axis=0) != 0).any(axis=1)]))
+        self.repeated = np.diff(np.append(first, len(entries))) > 1
+        self.grams, self.item = flat[order][first], item[first]
+        self.place = np.where(self.repeated, (place // step * step)[first], place[first])
         self.seen = np.zeros(1 << TABLE_BITS, bool)
         self.seen[self.grams >> np.uint64(64 - TABLE_BITS)] = True
 
@@ -102,7 +108,10 @@ class BenchmarkIndex:
         at, item = np.repeat(at, count), self.item[entry]
         text = np.searchsorted(starts, at, "right") - 1
         band = (at - self.place[entry] + size) // (self.edits[item] + 1)
-        rows = np.stack([np.tile(text, 2), np.tile(item, 2), np.concatenate([band, band - 1])], axis=1)
+        # A stretch of places reaches into one more band. Counting too much there costs a check, but loses no copy.
+        wide = np.flatnonzero(self.repeated[entry])
+        rows = np.stack([np.concatenate([text, text, text[wide]]), np.concatenate([item, item, item[wide]]),
+                         np.concatenate([band, band - 1, band[wide] - 2])], axis=1)
         return _summed(rows, np.ones(len(rows), np.int64))
 
 
