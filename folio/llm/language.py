@@ -2,7 +2,7 @@
 
 Runs of one to three characters, spaces included and case ignored for A-Z, are counted by language in a
 bounded sample. The smoothed log-probabilities form a matrix of buckets by languages, which goes to
-every task; a batch of texts is then scored by one lookup per character and n.
+every task. There the runs of each text are counted, and the sparse counts multiplied by the matrix.
 """
 
 from __future__ import annotations
@@ -16,12 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folio.llm.samples import fold, training_texts
-from folio.llm.textbytes import code_points, map_batches, mix, sums_by_text, text_blocks
+from folio.llm.textbytes import code_points, map_batches, mix, text_blocks
 
 BUCKET_BITS = 15
 LENGTHS = (1, 2, 3)
 MAX_TEXTS = 20_000
+PIECE_CHARACTERS = 1 << 18
 UNKNOWN = "und"
+#: The bucket after those of the runs counts texts.
+OF_TEXTS = 1 << BUCKET_BITS
 
 
 @dataclass(frozen=True)
@@ -46,6 +49,21 @@ def _grams(points: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarray,
         yield (mix(value + np.uint64(n)) >> np.uint64(64 - BUCKET_BITS)).astype(np.int64), left >= n
 
 
+def gram_counts(data: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """``(text, bucket, count)`` of the runs in a block of texts, ordered by text and bucket.
+
+    Long blocks are counted in pieces, which bounds memory; a text can then have a bucket in several pieces.
+    """
+    points, starts = code_points(data, starts)
+    for begin in range(0, len(points), PIECE_CHARACTERS):
+        piece = points[begin:begin + PIECE_CHARACTERS + max(LENGTHS) - 1]
+        bounds = np.clip(starts - begin, 0, len(piece))
+        text = np.repeat(np.arange(len(starts) - 1) << BUCKET_BITS, np.diff(bounds))
+        keys = [(text + gram)[:PIECE_CHARACTERS][valid[:PIECE_CHARACTERS]] for gram, valid in _grams(piece, bounds)]
+        key, count = np.unique(np.concatenate(keys), return_counts=True)
+        yield key >> BUCKET_BITS, key & ((1 << BUCKET_BITS) - 1), count
+
+
 def fit_language(docs: DataFrame, labels: DataFrame, most: int = MAX_TEXTS) -> LanguageModel:
     """Learn from ``labels(doc_id, label)``, the label being a language, and the texts of ``docs``.
 
@@ -54,22 +72,26 @@ def fit_language(docs: DataFrame, labels: DataFrame, most: int = MAX_TEXTS) -> L
     def count(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         names, codes = np.unique(np.array(batch.column(0).to_pylist(), object), return_inverse=True)
         for first, last, data, starts in text_blocks(batch.column(1)):
-            points, starts = code_points(data, starts)
-            label = np.repeat(codes[first:last], np.diff(starts)) << BUCKET_BITS
-            key, n = np.unique(np.concatenate([(label + gram)[valid] for gram, valid in _grams(points, starts)]), return_counts=True)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(names[key >> BUCKET_BITS].tolist(), pa.string()), pa.array(key & ((1 << BUCKET_BITS) - 1)), pa.array(n)],
-                ["language", "bucket", "n"])
+            code = codes[first:last]
+            texts = np.bincount(code, minlength=len(names))
+            yield rows(names, np.arange(len(names)), np.full(len(names), OF_TEXTS), texts)
+            for text, bucket, n in gram_counts(data, starts):
+                key, place = np.unique((code[text] << BUCKET_BITS) + bucket, return_inverse=True)
+                yield rows(names, key >> BUCKET_BITS, key & ((1 << BUCKET_BITS) - 1), np.bincount(place, n).astype(np.int64))
+
+    def rows(names: np.ndarray, code: np.ndarray, bucket: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(names[code].tolist(), pa.string()), pa.array(bucket), pa.array(n)],
+                                          ["language", "bucket", "n"])
 
     counts = (training_texts(docs, labels, most).mapInArrow(map_batches(count), "language string, bucket long, n long")
               .groupBy("language", "bucket").agg(F.sum("n").alias("n"))).toArrow()
     languages = sorted(set(counts["language"].to_pylist()))
-    table = np.ones((1 << BUCKET_BITS, max(len(languages), 1)))
+    table = np.ones(((1 << BUCKET_BITS) + 1, max(len(languages), 1)))
     if languages:
         column = np.searchsorted(languages, np.array(counts["language"].to_pylist()))
         table[counts["bucket"].to_numpy(), column] += counts["n"].to_numpy()
-    total = table.sum(axis=0)
-    return LanguageModel(languages, np.full(len(total), -np.log(len(total))), np.log(table / total).astype(np.float32))
+    grams, texts = table[:OF_TEXTS], table[OF_TEXTS]
+    return LanguageModel(languages, np.log(texts / texts.sum()), np.log(grams / grams.sum(axis=0)).astype(np.float32))
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -82,10 +104,10 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def work(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         names, scores = [], []
         for _, _, data, starts in text_blocks(batch.column(2)):
-            points, starts = code_points(data, starts)
             logs = np.tile(model.prior, (len(starts) - 1, 1))
-            for gram, valid in _grams(points, starts):
-                logs += sums_by_text(np.where(valid[:, None], model.matrix[gram], np.float32(0)), starts)
+            for text, bucket, count in gram_counts(data, starts):
+                edge = np.flatnonzero(np.diff(text, prepend=-1))
+                logs[text[edge]] += np.add.reduceat(count[:, None] * model.matrix[bucket], edge)
             logs = np.exp(logs - logs.max(axis=1, keepdims=True))
             names.append(logs.argmax(axis=1))
             scores.append(logs.max(axis=1) / logs.sum(axis=1))
