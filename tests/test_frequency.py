@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import os
+import tracemalloc
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -66,3 +69,27 @@ def test_registered_jobs_compose(spark):
     assert [r["rank"] for r in top] == list(range(1, len(top) + 1))
     counts = [r["count"] for r in top]
     assert counts == sorted(counts, reverse=True)
+
+
+def test_heavy_words_hold_few_words_of_a_large_vocabulary():
+    rng = np.random.default_rng(5)
+    held = []
+
+    def batches():
+        for i in range(60):
+            rare = [f"w{i}x{j}" for j in range(4000)]
+            yield pd.DataFrame({"word": rng.permutation(rare + ["often"] * 500 + ["seldom"] * 150)})
+            held.append(tracemalloc.get_traced_memory()[0])
+
+    tracemalloc.start()
+    found = pd.concat(frequency.heavy_words(batches(), 2, 0.01)).set_index("word")["local_count"]
+    tracemalloc.stop()
+    total = 60 * 4650
+    assert max(held[30:]) < 1.5 * max(held[:10])
+    assert 30000 - 0.01 * total <= found["often"] <= 30000 and 9000 - 0.01 * total <= found["seldom"] <= 9000
+
+
+def test_heavy_words_of_equal_counts_keep_k_words():
+    words = (pd.DataFrame({"word": [f"w{i}x{j}" for j in range(500)]}) for i in range(5))
+    found = pd.concat(frequency.heavy_words(words, 20, 0.5))
+    assert len(found) >= 20 and (found["local_count"] == 1).all()
