@@ -190,3 +190,39 @@ def test_neighbours_across_tables_equal_brute_force(spark):
             scores[b] = _brute_force([(a, ia, va), ("\x00" + b, ib, vb)])[(a, "\x00" + b)]
         order = sorted(scores, key=lambda b: (_key(scores[b]), b))[:4]
         assert sorted(got.get(a, [])) == [(i + 1, b) for i, b in enumerate(order)]
+
+
+def _exchanges(df, capsys) -> list[str]:
+    df.explain("formatted")
+    return [part for part in capsys.readouterr().out.split("\n\n") if "Exchange" in part.partition("\n")[0]]
+
+
+def test_all_pairs_repeats_packed_chunks_only(spark, capsys):
+    parts, _ = _random_parts(spark, 37)
+    whole = [x for x in _exchanges(similarity.all_pairs(parts, block_rows=4), capsys) if "values#" in x]
+    assert whole and all("hashpartitioning(chunk#" in x for x in whole)
+
+
+def test_approximate_pairs_are_not_shuffled(spark, capsys):
+    parts, _ = _random_parts(spark, 37)
+    found = similarity.lsh_pairs_above(parts, 0.8, num_features=50)
+    assert not any("file_a#" in x for x in _exchanges(found, capsys))
+    rows = [(r["file_a"], r["file_b"]) for r in found.collect()]
+    assert rows and len(rows) == len(set(rows))
+
+
+def test_large_buckets_are_cut_and_lose_no_pair(spark, monkeypatch):
+    parts, _ = _random_parts(spark, 60, dup_rows=20)
+    whole = {tuple(r)[:2] for r in similarity.lsh_pairs_above(parts, 0.8, num_features=50).collect()}
+    monkeypatch.setattr(similarity, "LEFT_CHUNKS", 2)
+    cut = [tuple(r)[:2] for r in similarity.lsh_pairs_above(parts, 0.8, num_features=50, block_rows=3).collect()]
+    assert len(cut) == len(set(cut)) and set(cut) == whole
+
+
+def test_neighbours_of_many_copies_are_few(spark):
+    rows = [(f"{i:03}.txt", [1, 5], [1.0, 2.0], 5 ** 0.5) for i in range(300)]
+    parts = spark.createDataFrame(rows, "file_name string, indices array<int>, values array<double>, norm double")
+    found = similarity.neighbours(parts.where("file_name < '010'"), parts, 4, exclude_same=False)
+    assert found.count() <= 10 * 4 * similarity.GRID
+    first = similarity.rank_neighbours(found, 4).where("file_a = '003.txt'").orderBy("rank").collect()
+    assert [r["file_b"] for r in first] == ["000.txt", "001.txt", "002.txt", "003.txt"]
