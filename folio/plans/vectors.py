@@ -129,7 +129,7 @@ def ten_book_similarity(spark: SparkSession, data_dir: str, target: str = "10.tx
 def feed_similar_to_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every feed book, the five most similar archive books."""
     arch = _parts(spark, data_dir)
-    fed = features.sparse_parts(_feed_vectors(spark, data_dir))
+    fed = features.sparse_parts(_feed_vectors(spark, data_dir)).persist()
     cand = similarity.neighbours(fed, arch, 5, exclude_same=False)
     ranked = similarity.rank_neighbours(cand, 5)
     return ranked.select(F.col("file_a").alias("feed_file"), "rank",
