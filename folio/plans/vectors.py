@@ -139,7 +139,9 @@ def feed_similar_to_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 def answer_similarity_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every find-similar request of ``similarity_requests`` in one pass, and write the answers as a table."""
     requests = read_table(spark, data_dir, "similarity_requests")
-    return stored(similarity.answer_requests(_parts(spark, data_dir), requests), "similarity-answers")
+    answers = similarity.answer_requests(_parts(spark, data_dir), requests).persist()
+    stored(answers, "similarity-answers")
+    return answers
 
 
 def approx_similar_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
