@@ -219,6 +219,24 @@ def test_large_buckets_are_cut_and_lose_no_pair(spark, monkeypatch):
     assert len(cut) == len(set(cut)) and set(cut) == whole
 
 
+def test_packed_vectors_are_small_and_exact():
+    rng = np.random.default_rng(3)
+    units = rng.random(1000) + 0.1
+    indices = rng.permutation(1000)[:500]
+    values = rng.geometric(0.5, 500) * units[indices]
+    values[:4] = [0.123456789, 300 * units[indices[1]], 0.0, 1e-300]
+    weights = np.zeros(1000)
+    weights[indices] = values
+    data = similarity._packed_vector(indices, values, units)
+    assert (similarity._unpacked_vector(data, units) == weights).all()
+    assert len(data) < 500
+
+
+def test_approximate_pairs_send_packed_vectors(spark, capsys):
+    parts, _ = _random_parts(spark, 20)
+    assert not any("values#" in x for x in _exchanges(similarity.lsh_pairs_above(parts, 0.8, num_features=50), capsys))
+
+
 def test_neighbours_of_many_copies_are_few(spark):
     rows = [(f"{i:03}.txt", [1, 5], [1.0, 2.0], 5 ** 0.5) for i in range(300)]
     parts = spark.createDataFrame(rows, "file_name string, indices array<int>, values array<double>, norm double")
