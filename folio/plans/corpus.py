@@ -82,7 +82,8 @@ def top_book_word_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_words_per_book(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 most frequent words of every book."""
-    return frequency.top_words_per_book(book_word_frequency(spark, data_dir), 20)
+    counts = frequency.book_word_frequency(tokenize_corpus(spark, data_dir), most=20)
+    return frequency.top_words_per_book(counts, 20)
 
 
 def corpus_bigram_frequency(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,6 +63,17 @@ def test_top_words_per_book_ties(spark):
     assert got == [("b", 1, "mid", 5), ("b", 2, "alpha", 2), ("c", 1, "one", 1)]
 
 
+def test_words_of_a_book_are_counted_in_its_row(spark, capsys):
+    rows = [("a", ["the", "cat", "the", "", "is", "dog", "cat", "the"]), ("b", ["to", ""]), ("c", []), ("d", ["one"]), ("e", None)]
+    books = spark.createDataFrame(rows, "file_name string, words array<string>")
+    counts = frequency.book_word_frequency(books)
+    assert sorted(map(tuple, counts.collect())) == [("a", "cat", 2), ("a", "dog", 1), ("a", "the", 3), ("d", "one", 1)]
+    assert sorted(map(tuple, frequency.book_word_frequency(books, most=1).collect())) == [("a", "the", 3), ("d", "one", 1)]
+    counts.explain()
+    plan = capsys.readouterr().out
+    assert "Aggregate" not in plan and "Exchange" not in plan
+
+
 def test_registered_jobs_compose(spark):
     d = os.path.join(data_root(), "sf0.001")
     top = corpus.top_corpus_words(spark, d).orderBy("rank").collect()
