vocabulary_size: tokenize every book once

Symptom: CPU time of vocabulary_size grew faster than the corpus, 2.5 s on 639 listings and 35.5 s on 6,421.
Evidence: two thirds of it went into a second scan that tokenized every book again to count the books; inside that array filter each text was cleaned three times.
Fix: the word count now also sums per-book columns, so words and books come from one scan. Results are the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 654 -> 176 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.37 -> 0.69 GB, longest task 37 -> 12 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 3212 -> 616 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 8.15 -> 4.09 GB, longest task 100 -> 24 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 1 GB of input CPU 641 -> 198 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.37 -> 0.69 GB, longest task 38 -> 15 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -12,7 +12,7 @@ tokenizing expression, so every book would be tokenized twice.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import TYPE_CHECKING
 
 from pyspark.sql import DataFrame
@@ -26,15 +26,29 @@ if TYPE_CHECKING:
 MIN_WORD_LENGTH = 3
 
 
-def _words(tokens: DataFrame, keys: list[str], words_col: str, min_length: int) -> DataFrame:
-    occ = tokens.select(*keys, F.explode_outer(words_col).alias("word"))
-    return occ.where(F.length("word") >= min_length)
+def _words(tokens: DataFrame, keys: list[str], words_col: str, min_length: int,
+           book_totals: Sequence[str] = ()) -> DataFrame:
+    if not book_totals:
+        occ = tokens.select(*keys, F.explode_outer(words_col).alias("word"))
+        return occ.where(F.length("word") >= min_length)
+    occ = tokens.select(*keys, *book_totals, F.posexplode_outer(words_col).alias("position", "word"))
+    starts_book = F.coalesce("position", F.lit(0)) == 0
+    word = F.when(F.length("word") >= min_length, F.col("word"))
+    return (occ.where(starts_book | word.isNotNull())
+            .select(*keys, word.alias("word"), *[F.when(starts_book, F.col(c)).alias(c) for c in book_totals]))
 
 
 def word_frequency(tokens: DataFrame, min_length: int = MIN_WORD_LENGTH,
-                   words_col: str = "words") -> DataFrame:
-    """``word, count`` over all books for tokens of at least ``min_length`` characters."""
-    return _words(tokens, [], words_col, min_length).groupBy("word").count()
+                   words_col: str = "words", book_totals: Sequence[str] = ()) -> DataFrame:
+    """``word, count`` over all books for tokens of at least ``min_length`` characters.
+
+    Columns of ``tokens`` named in ``book_totals`` are summed in the same pass. Each book adds its value once, to the
+    row of its first token, or to a row whose word is null and whose count is 0 if that token is missing or too short.
+    """
+    words = _words(tokens, [], words_col, min_length, book_totals)
+    if not book_totals:
+        return words.groupBy("word").count()
+    return words.groupBy("word").agg(F.count("word").alias("count"), *[F.sum(c).alias(c) for c in book_totals])
 
 
 def book_word_frequency(tokens: DataFrame, min_length: int = MIN_WORD_LENGTH,
@@ -92,19 +106,14 @@ def top_words_per_book(book_freq: DataFrame, k: int = 20) -> DataFrame:
 
 def vocabulary_size(tokens: DataFrame, min_length: int = MIN_WORD_LENGTH,
                     words_col: str = "words") -> DataFrame:
-    """One row: ``distinct_words, occurrences, books_with_words, books``."""
-    per_book = tokens.select(
-        F.size(F.filter(words_col, lambda w: F.length(w) >= min_length)).alias("n"))
-    books = per_book.agg(F.count(F.lit(1)).alias("books"),
-                         F.sum(F.when(F.col("n") > 0, 1).otherwise(0)).cast("bigint").alias("books_with_words"))
-    vocab = word_frequency(tokens, min_length, words_col).agg(
-        F.count(F.lit(1)).alias("distinct_words"),
-        F.coalesce(F.sum("count"), F.lit(0)).cast("bigint").alias("occurrences"))
-    # Both sides are single-row aggregates; the scalar values are attached as subqueries.
-    return vocab.select(
-        "distinct_words", "occurrences",
-        books.select("books_with_words").scalar().alias("books_with_words"),
-        books.select("books").scalar().alias("books"))
+    """One row: ``distinct_words, occurrences, books_with_words, books``, from one pass over the tokens."""
+    has_words = F.coalesce(F.exists(words_col, lambda w: F.length(w) >= min_length), F.lit(False))
+    books = tokens.select(words_col, F.lit(1).alias("books"), has_words.cast("int").alias("books_with_words"))
+    return word_frequency(books, min_length, words_col, ["books", "books_with_words"]).agg(
+        F.count("word").alias("distinct_words"),
+        F.coalesce(F.sum("count"), F.lit(0)).cast("bigint").alias("occurrences"),
+        F.sum("books_with_words").alias("books_with_words"),
+        F.coalesce(F.sum("books"), F.lit(0)).cast("bigint").alias("books"))
 
 
 def approx_vocabulary_size(tokens: DataFrame, min_length: int = MIN_WORD_LENGTH,

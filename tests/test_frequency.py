@@ -32,6 +32,22 @@ def test_laws(words):
         F.sum(F.greatest(F.size("words") - 1, F.lit(0)))).first()[0]
 
 
+def test_vocabulary_size_counts_every_kind_of_book(spark):
+    # Made-up token lists: words first and last, short tokens only, a missing token, no tokens, no list.
+    rows = [(["whale", "a", "whale"],), (["", "of", "sea"],), (["a", "of"],), ([None, "ship"],), ([None],), ([],), (None,)]
+    books = spark.createDataFrame(rows, "words array<string>")
+    assert tuple(frequency.vocabulary_size(books).first()) == (3, 4, 3, 7)
+    assert tuple(frequency.vocabulary_size(books, min_length=0).first()) == (6, 9, 4, 7)
+    assert tuple(frequency.vocabulary_size(books.limit(0)).first()) == (0, 0, None, 0)
+
+
+def test_vocabulary_size_tokenizes_each_book_once(spark):
+    texts = spark.read.parquet(os.path.join(data_root(), "odd", "book_files.parquet")).select("file_name", "text")
+    plan = frequency.vocabulary_size(common.words_of(texts))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1
+    assert sum("split(" in line for line in plan.splitlines()) == 1
+
+
 def test_approx_vocabulary_within_five_percent(words):
     exact = frequency.vocabulary_size(words).first()["distinct_words"]
     est = frequency.approx_vocabulary_size(words).first()["distinct_words"]
