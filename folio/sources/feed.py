stream_feed_books: read and shuffle each feed batch once

Symptom: stream_feed_books read 1.67 million rows for a feed of 1.2 million, and 364,096 for one of 121,000.
Evidence: stages that ran side by side each filled the cache of the batch; the earliest copies of its lines were worked out anew for the chunks and for the words, with 18 shuffles planned where one batch needs two.
Fix: a batch is spread by chunk and sorted by line before it is cached, and writing the received rows fills the cache. Chunks and word changes come from its partitions; old and new copies of a line are told apart in one aggregation instead of joins.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 927 -> 656 s, shuffle 4.90 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 14.11 -> 3.57 GB, longest task 32 -> 5 s, peak JVM execution memory of a task 237 -> 101 MB; at 6 GB of input CPU 4553 -> 1803 s, shuffle 34.86 -> 10.42 GB, spill 0.00 -> 0.00 GB, read 85.88 -> 21.24 GB, longest task 29 -> 8 s, peak JVM execution memory of a task 403 -> 202 MB; with hot keys, at 1 GB of input CPU 906 -> 598 s, shuffle 4.90 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 14.04 -> 3.57 GB, longest task 30 -> 6 s, peak JVM execution memory of a task 237 -> 101 MB.

@@ -15,11 +15,23 @@ from pyspark.sql import functions as F
 CHUNK_LINES = 4096
 
 
-def kept_feed_lines(book_lines: DataFrame) -> DataFrame:
-    """One row per ``(file_name, line_no)``: the earliest copy, with its line (maybe null)."""
-    first = F.min_by(F.struct("line", "sent_at"), "sent_at")
-    return (book_lines.groupBy("file_name", "line_no").agg(first.alias("k"))
-            .select("file_name", "line_no", "k.line", "k.sent_at"))
+def kept_feed_lines(book_lines: DataFrame, known: str | None = None) -> DataFrame:
+    """One row per ``(file_name, line_no)``: the earliest copy, with its line (maybe null).
+
+    A ``chunk`` column, when present, is kept, so that an input already partitioned by
+    ``(file_name, chunk)`` is not shuffled again. ``known`` names a boolean column that tells
+    rows received earlier from new ones; the result then also has ``known_line`` and
+    ``known_at``, the copy that was the earliest before the new rows came.
+    """
+    keys = ["file_name", "chunk", "line_no"] if "chunk" in book_lines.columns else ["file_name", "line_no"]
+    copy = F.struct("line", "sent_at")
+    kept = [F.min_by(copy, "sent_at").alias("k")]
+    columns = [*keys, "k.line", "k.sent_at"]
+    if known is not None:
+        # A copy without a time to order by is never the earliest.
+        kept.append(F.min_by(copy, F.when(F.col(known), F.col("sent_at"))).alias("before"))
+        columns += [F.col("before.line").alias("known_line"), F.col("before.sent_at").alias("known_at")]
+    return book_lines.groupBy(*keys).agg(*kept).select(*columns)
 
 
 def remaining_feed_lines(book_lines: DataFrame) -> DataFrame:

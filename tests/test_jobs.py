@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -179,6 +180,40 @@ def test_feed_batch_replay_after_a_crash_during_commit(spark):
     assert_same_rows(spark_rows(feed_stream.books_table(spark, root)), spark_rows(feed.feed_books(rows)))
 
 
+def test_feed_batches_with_late_copies_and_missing_values(spark):
+    root = tempfile.mkdtemp(prefix="folio-late-")
+    schema = "file_name string, line_no bigint, line string, sent_at timestamp"
+    at = [dt.datetime(2024, 5, 1, hour) for hour in range(6)]
+    # Made-up lines; rows without a line number are in no book, but their words count.
+    batches = [
+        [("a", 0, "white whale", at[3]), ("a", 1, "calm sea", at[3]), ("a", 1, "calm sea", at[3]), ("a", None, "stray note", at[1]),
+         ("b", 0, "lost", at[2]), ("b", 1, "no time", None), (None, 0, "nameless", at[1]), ("c", 5000, "far line", at[1])],
+        [("a", 0, "grey whale", at[1]), ("a", 1, "rough sea", at[4]), ("a", None, "stray leaf", at[2]),
+         ("b", 0, None, at[1]), ("c", 0, "near line", at[5]), ("c", 0, "near line", at[5])],
+    ]
+    for number, rows in enumerate(batches):
+        feed_stream.fold_feed_batch(spark, root, spark.createDataFrame(rows, schema), number)
+    books = {r["file_name"]: (r["text"], r["n_lines"]) for r in feed_stream.books_table(spark, root).collect()}
+    assert books == {"a": ("grey whale\ncalm sea", 2), "c": ("near line\nfar line", 2)}
+    counts = {r["word"]: r["count"] for r in feed_stream.word_counts_table(spark, root).collect()}
+    assert counts == {"grey": 1, "whale": 1, "calm": 1, "sea": 1, "stray": 2, "note": 1, "leaf": 1, "nameless": 1,
+                      "near": 1, "far": 1, "line": 2}
+
+
+def test_feed_batch_shuffles_its_rows_once(spark, monkeypatch):
+    root, shuffles = tempfile.mkdtemp(prefix="folio-once-"), {}
+
+    def appended(df, path, batch_id, append=feed_stream._append):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        shuffles[os.path.basename(path)] = plan.count("ENSURE_REQUIREMENTS")
+        append(df, path, batch_id)
+
+    monkeypatch.setattr(feed_stream, "_append", appended)
+    feed_stream.fold_feed_batch(spark, root, read_table(spark, _odd(), "book_lines"), 0)
+    # Beyond the one that spreads the batch, only the word counts are shuffled.
+    assert shuffles == {"received": 0, "chunks": 0, "word_deltas": 1}
+
+
 def test_ingested_folder_becomes_corpus_and_quarantine(spark, scratch, tmp_path):
     (tmp_path / "a b.txt").write_bytes(b"Call me\r\n")
     (tmp_path / "none.txt").write_bytes(b"")
