@@ -214,6 +214,14 @@ def test_feed_batch_shuffles_its_rows_once(spark, monkeypatch):
     assert shuffles == {"received": 0, "chunks": 0, "word_deltas": 1}
 
 
+def test_feed_lines_are_tokenized_before_they_are_flattened(spark):
+    lines = read_table(spark, _odd(), "book_lines").select("line", F.lit(1).alias("count"))
+    plan = feed_stream._line_words(lines)._jdf.queryExecution().optimizedPlan().toString()
+    flattened = [line for line in plan.splitlines() if "Generate" in line]
+    # Cleaning within the generator would run once for each mention of the cleaned line.
+    assert len(flattened) == 1 and "regexp_replace" not in flattened[0]
+
+
 def test_ingested_folder_becomes_corpus_and_quarantine(spark, scratch, tmp_path):
     (tmp_path / "a b.txt").write_bytes(b"Call me\r\n")
     (tmp_path / "none.txt").write_bytes(b"")
