vocabulary_size: match letters by class when cleaning text

Symptom: after books were tokenized once, vocabulary_size still spent 12.7 s of CPU on 6,421 listings, and nearly all of it grows with the text.
Evidence: cleaning 81 million characters on four cores took 8.6 s with the ranges A-Z and a-z in the pattern, and 2.1 s with Java's classes for the same characters.
Fix: the pattern names ASCII letters and whitespace by class. Every Unicode character is cleaned as before, which a test now checks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 654 -> 176 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.37 -> 0.69 GB, longest task 37 -> 12 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 3212 -> 616 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 8.15 -> 4.09 GB, longest task 100 -> 24 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 1 GB of input CPU 641 -> 198 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.37 -> 0.69 GB, longest task 38 -> 15 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 # The six whitespace characters: space, tab, LF, VT (U+000B), FF and CR.
 WHITESPACE_CLASS = r"[ \t\n\x0B\f\r]"
-_NOT_KEPT = r"[^A-Za-z \t\n\x0B\f\r]+"
+# ASCII letters and the six whitespace characters by their class names, which Java looks up several times faster than ranges.
+_NOT_KEPT = r"[^\p{Alpha}\s]+"
 _WHITESPACE = " \t\n\x0B\f\r"
 
 # Header label and year patterns. The label is matched without regard to ASCII case and

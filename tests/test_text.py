@@ -39,6 +39,13 @@ def test_tokenize_matches_mllib_tokenizer(spark):
     assert got == want
 
 
+def test_clean_text_of_every_character(spark):
+    every = "".join(chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    cleaned = spark.createDataFrame([(every,)], "t string").select(clean_text("t")).first()[0]
+    assert cleaned == "\t\n\x0b\x0c\r " + letters + letters
+
+
 def test_clean_text(spark):
     cases = [("The cat, the CAT and a dog.", "the cat the cat and a dog"),
              ("Don't re-enter the café 42 times", "dont reenter the caf  times"),
